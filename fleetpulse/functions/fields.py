@@ -30,7 +30,7 @@ ISO_MINUTE_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2})$"
 
 def split_fields(line: Column) -> Column:
     """Split a line on every comma, without quoting, dropping trailing empty fields."""
-    return F.split(F.regexp_replace(line, ",+$", ""), ",", -1)
+    return F.split(F.rtrim(line, F.lit(",")), ",", -1)
 
 
 def field(fields: Column, position: int) -> Column:
@@ -38,37 +38,52 @@ def field(fields: Column, position: int) -> Column:
     return F.get(fields, position)
 
 
+# Characters a decimal number may hold apart from the words NaN and Infinity:
+# digits, point, exponent mark, signs and white space.
+_NUMBER_CHARS = "0123456789.eE+- \t\n\r\f\u000b"
+
+
+def _number_words(text: Column) -> Column:
+    """What is left of ``text`` once the characters of a plain decimal number are removed."""
+    return F.translate(text, _NUMBER_CHARS, "")
+
+
 def decimal_value(text: Column) -> Column:
-    """Parse a decimal number (exponent, NaN and Infinity allowed); null if it is not one."""
-    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+    """Parse a decimal number (exponent, NaN and Infinity allowed); null if it is not one.
+
+    ``try_cast`` checks the syntax; the character test rejects the extra forms
+    it would accept (``inf``, ``nan``, a ``d`` or ``f`` suffix). Both are cheap
+    per-character scans, unlike a regular expression.
+    """
+    return F.when(_number_words(text).isin("", "NaN", "Infinity"), text.try_cast("double"))
 
 
 def finite_decimal_value(text: Column) -> Column:
     """Parse a finite decimal number; null for anything else, NaN and Infinity included."""
-    value = F.when(text.rlike(FINITE_DECIMAL_PATTERN), text.try_cast("double"))
+    value = F.when(_number_words(text) == "", text.try_cast("double"))
     return F.when(~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
 def integer_value(text: Column) -> Column:
-    """Parse a 32-bit whole number; null if it is not one or does not fit."""
-    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("int"))
+    """Parse a 32-bit whole number with optional sign and surrounding white space; null otherwise."""
+    return text.try_cast("int")
 
 
 def received_time(text: Column) -> Column:
     """Parse ``yyyy/M/d H:mm`` into a zone-less timestamp; null unless a real calendar time."""
-    return _pattern_time(text, RECEIVED_TIME_PATTERN)
+    return _pattern_time(text, RECEIVED_TIME_PATTERN, "[/ :]")
 
 
 def iso_minute_time(text: Column) -> Column:
     """Parse ``yyyy-MM-ddTHH:mm`` into a zone-less timestamp; null unless a real calendar time."""
-    return _pattern_time(text, ISO_MINUTE_PATTERN)
+    return _pattern_time(text, ISO_MINUTE_PATTERN, "[-T:]")
 
 
-def _pattern_time(text: Column, pattern: str) -> Column:
-    parts = [F.regexp_extract(text, pattern, i).cast("int") for i in range(1, 6)]
+def _pattern_time(text: Column, pattern: str, separators: str) -> Column:
+    parts = F.split(text, separators, -1)
     return F.when(
         text.rlike(pattern),
-        F.try_make_timestamp_ntz(*parts, F.lit(0)),
+        F.try_make_timestamp_ntz(*[F.get(parts, i).cast("int") for i in range(5)], F.lit(0)),
     )
 
 

@@ -59,33 +59,43 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """Every line with its ``status`` and, for accepted lines, the typed ping fields.
 
     ``status`` is ``header`` for line 0, ``blank`` for other empty lines,
-    ``accepted``, or the reject reason.
+    ``accepted``, or the reject reason. The split fields and the typed values
+    are computed once each, in separate projections, so the generated code
+    stays small enough for whole-stage code generation.
     """
     line = F.col("line")
-    fields = fx.split_fields(line)
-    typed = _typed_fields(fields)
+    split = lines.select("line_id", "source_file", "line_no", "line", fx.split_fields(line).alias("_fields"))
+    typed = _typed_fields(F.col("_fields"))
+    typed_lines = split.select(
+        "line_id",
+        "source_file",
+        "line_no",
+        "line",
+        F.size("_fields").alias("_n_fields"),
+        *[typed[name].alias(name) for name in PING_COLUMNS],
+    )
     numbers_ok = (
-        typed["latitude"].isNotNull()
-        & typed["longitude"].isNotNull()
-        & typed["distance_along"].isNotNull()
-        & typed["direction_id"].isNotNull()
-        & typed["next_stop_distance"].isNotNull()
+        F.col("latitude").isNotNull()
+        & F.col("longitude").isNotNull()
+        & F.col("distance_along").isNotNull()
+        & F.col("direction_id").isNotNull()
+        & F.col("next_stop_distance").isNotNull()
     )
     status = (
         F.when(F.col("line_no") == 0, F.lit(HEADER))
         .when(line == "", F.lit(BLANK))
         .when(line.contains("NULL"), F.lit(NULL_TOKEN))
-        .when(F.size(fields) < CSV_FIELD_COUNT, F.lit(TOO_FEW_FIELDS))
+        .when(F.col("_n_fields") < CSV_FIELD_COUNT, F.lit(TOO_FEW_FIELDS))
         .when(~numbers_ok, F.lit(BAD_NUMBER))
-        .when(typed["time_received"].isNull(), F.lit(BAD_TIMESTAMP))
+        .when(F.col("time_received").isNull(), F.lit(BAD_TIMESTAMP))
         .otherwise(F.lit(ACCEPTED))
     )
-    return lines.select(
-        "line_id",
-        "source_file",
-        "line",
-        status.alias("status"),
-        *[typed[name].alias(name) for name in PING_COLUMNS],
+    # Exploding a one-element array is a cheap barrier: a later filter on
+    # ``status`` (keep accepted lines, keep rejects) then runs on the computed
+    # column instead of being rewritten into a copy of the whole parse below
+    # this projection, which would parse every line twice.
+    return typed_lines.select(
+        "line_id", "source_file", "line", F.explode(F.array(status)).alias("status"), *PING_COLUMNS
     )
 
 

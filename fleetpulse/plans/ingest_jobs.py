@@ -172,3 +172,134 @@ def fleet_clusters_from_pings(spark: SparkSession, base_dir: str) -> DataFrame:
         F.abs("long") < float("inf")
     )
     return clusters.density_clusters(positions.filter(finite).select("busID", "long", "lat"))
+
+
+# Reference SQL (DuckDB dialect) stating what the ingest jobs return, over the
+# stored tables registered as views under their names. The tests compare the
+# jobs with these queries.
+
+TYPED_LINES_SQL = r"""
+WITH split AS (
+    SELECT line_id, source_file, line_no, line,
+           string_split(regexp_replace(line, ',+$', ''), ',') AS f
+    FROM ping_lines
+), typed AS (
+    SELECT line_id, source_file, line_no, line, len(f) AS n,
+        CASE WHEN regexp_full_match(f[1], '\s*[+-]?(NaN|Infinity|(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)\s*')
+             THEN TRY_CAST(regexp_replace(f[1], '^\s+|\s+$', '', 'g') AS DOUBLE) END AS latitude,
+        CASE WHEN regexp_full_match(f[2], '\s*[+-]?(NaN|Infinity|(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)\s*')
+             THEN TRY_CAST(regexp_replace(f[2], '^\s+|\s+$', '', 'g') AS DOUBLE) END AS longitude,
+        CASE WHEN regexp_full_match(f[3], '\d{4}/\d{1,2}/\d{1,2} \d{1,2}:\d{2}')
+             THEN try_strptime(f[3], '%Y/%m/%d %H:%M') END AS time_received,
+        f[4] AS bus_id,
+        CASE WHEN regexp_full_match(f[5], '\s*[+-]?(NaN|Infinity|(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)\s*')
+             THEN TRY_CAST(regexp_replace(f[5], '^\s+|\s+$', '', 'g') AS DOUBLE) END AS distance_along,
+        CASE WHEN regexp_full_match(f[6], '\s*[+-]?\d+\s*')
+             THEN TRY_CAST(regexp_replace(f[6], '^\s+|\s+$', '', 'g') AS INTEGER) END AS direction_id,
+        f[7] AS phase,
+        f[8] AS route_id,
+        CASE WHEN regexp_full_match(f[10], '\s*[+-]?(NaN|Infinity|(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)\s*')
+             THEN TRY_CAST(regexp_replace(f[10], '^\s+|\s+$', '', 'g') AS DOUBLE) END AS next_stop_distance,
+        f[11] AS next_stop_id
+    FROM split
+), classified AS (
+    SELECT *,
+        CASE WHEN line_no = 0 THEN 'header'
+             WHEN line = '' THEN 'blank'
+             WHEN contains(line, 'NULL') THEN 'null_token'
+             WHEN n < 11 THEN 'too_few_fields'
+             WHEN latitude IS NULL OR longitude IS NULL OR distance_along IS NULL
+                  OR direction_id IS NULL OR next_stop_distance IS NULL THEN 'bad_number'
+             WHEN time_received IS NULL THEN 'bad_timestamp'
+             ELSE 'accepted' END AS status
+    FROM typed
+), clean AS (
+    SELECT line_id, latitude, longitude, time_received, bus_id, distance_along, direction_id,
+           phase, route_id, next_stop_distance, next_stop_id
+    FROM classified WHERE status = 'accepted'
+)
+"""
+
+CLEAN_PINGS_SQL = TYPED_LINES_SQL + "SELECT * FROM clean"
+
+PING_REJECTS_SQL = TYPED_LINES_SQL + """
+SELECT line_id, line AS raw, status AS reason FROM classified
+WHERE status IN ('null_token', 'too_few_fields', 'bad_number', 'bad_timestamp')
+"""
+
+FILE_AUDIT_SQL = TYPED_LINES_SQL + """
+SELECT source_file,
+       count(*) AS lines,
+       count(*) FILTER (WHERE status = 'blank') AS blank,
+       count(*) FILTER (WHERE status = 'accepted') AS accepted,
+       count(*) FILTER (WHERE status = 'null_token') AS null_token,
+       count(*) FILTER (WHERE status = 'too_few_fields') AS too_few_fields,
+       count(*) FILTER (WHERE status = 'bad_number') AS bad_number,
+       count(*) FILTER (WHERE status = 'bad_timestamp') AS bad_timestamp
+FROM classified GROUP BY source_file
+"""
+
+CURRENT_POSITIONS_SQL = TYPED_LINES_SQL + """
+SELECT bus_id AS "busID", longitude AS long, latitude AS lat, line_id, time_received
+FROM clean
+QUALIFY row_number() OVER (PARTITION BY bus_id ORDER BY line_id DESC) = 1
+"""
+
+CURRENT_POSITIONS_EVENT_TIME_SQL = TYPED_LINES_SQL + """
+SELECT bus_id AS "busID", longitude AS long, latitude AS lat, line_id, time_received
+FROM clean
+QUALIFY row_number() OVER (PARTITION BY bus_id ORDER BY time_received DESC, line_id DESC) = 1
+"""
+
+LATE_PING_BUSES_SQL = TYPED_LINES_SQL + """
+, arrival AS (
+    SELECT bus_id, line_id, time_received FROM clean
+    QUALIFY row_number() OVER (PARTITION BY bus_id ORDER BY line_id DESC) = 1
+), event AS (
+    SELECT bus_id, line_id, time_received FROM clean
+    QUALIFY row_number() OVER (PARTITION BY bus_id ORDER BY time_received DESC, line_id DESC) = 1
+)
+SELECT a.bus_id, a.line_id AS arrival_line_id, a.time_received AS arrival_time_received,
+       e.line_id AS event_line_id, e.time_received AS event_time_received
+FROM arrival a JOIN event e USING (bus_id)
+WHERE a.line_id <> e.line_id
+"""
+
+_SERVING_TEXT_SQL = """
+    bus_id AS busid,
+    CAST(latitude AS VARCHAR) AS latitude,
+    CAST(longitude AS VARCHAR) AS longitude,
+    CAST(next_stop_distance AS VARCHAR) AS nextstopdistance,
+    next_stop_id AS nextstopid, phase, route_id AS routeid,
+    strftime(time_received, '%Y-%m-%dT%H:%M') AS timereceived
+"""
+
+FILES_TO_SERVING_TABLE_SQL = TYPED_LINES_SQL + f"""
+, latest AS (
+    SELECT {_SERVING_TEXT_SQL} FROM clean
+    QUALIFY row_number() OVER (PARTITION BY bus_id ORDER BY line_id DESC) = 1
+)
+SELECT * FROM latest
+UNION ALL
+SELECT s.busid, s.latitude, s.longitude, s.nextstopdistance, s.nextstopid, s.phase, s.routeid, s.timereceived
+FROM bus_state s WHERE s.busid NOT IN (SELECT busid FROM latest)
+"""
+
+EVENT_TIME_SERVING_TABLE_SQL = TYPED_LINES_SQL + f"""
+, latest AS (
+    SELECT {_SERVING_TEXT_SQL}, time_received AS ping_time FROM clean
+    QUALIFY row_number() OVER (PARTITION BY bus_id ORDER BY time_received DESC, line_id DESC) = 1
+), current AS (
+    SELECT busid,
+           CASE WHEN regexp_full_match(timereceived, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}')
+                THEN try_strptime(timereceived, '%Y-%m-%dT%H:%M') END AS row_time
+    FROM bus_state
+), applied AS (
+    SELECT l.* EXCLUDE (ping_time) FROM latest l LEFT JOIN current c USING (busid)
+    WHERE c.row_time IS NULL OR c.row_time <= l.ping_time
+)
+SELECT * FROM applied
+UNION ALL
+SELECT s.busid, s.latitude, s.longitude, s.nextstopdistance, s.nextstopid, s.phase, s.routeid, s.timereceived
+FROM bus_state s WHERE s.busid NOT IN (SELECT busid FROM applied)
+"""
