@@ -122,3 +122,8 @@ def payload_position(value_col: str = "value") -> list:
         px.json_number(fields["latitude"]).alias("lat"),
         px.json_number(fields["longtitude"]).alias("long"),
     ]
+
+
+def payload_time(value_col: str = "value"):
+    """The payload's ``timeReceived`` text (null when absent, JSON null or not a JSON object)."""
+    return px.payload_fields(F.col(value_col))["timeReceived"]
