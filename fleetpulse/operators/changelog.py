@@ -182,3 +182,22 @@ def rebuild_latest(changelog: DataFrame) -> DataFrame:
     records = distinct_records(changelog).filter(F.col("bus_key").isNotNull())
     last = latest_by(records, "bus_key", ["topic_offset"], ["value"])
     return last.filter(F.col("value").isNotNull()).select("bus_key", "topic_offset", "value")
+
+
+def apply_messages(state: DataFrame, keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Upsert the serving table from keyed messages (``seq, bus_key, value``), last arrival winning.
+
+    Messages follow the changelog rules for payloads (serving fields required,
+    the payload's bus id decides) but never delete a bus. Returns the table
+    and the quarantined messages (``seq, raw, reason``).
+    """
+    records = keyed.select(F.col("seq").alias("topic_offset"), "bus_key", "value")
+    classified = classify_records(records)
+    updates = classified.filter(F.col("kind") == "update")
+    last = latest_by(
+        updates.withColumn("is_delete", F.lit(False)), "busid", ["topic_offset"], ["is_delete", *SERVING_VALUE_COLUMNS]
+    )
+    rejects = classified.filter(F.col("kind") == "reject").select(
+        F.col("topic_offset").alias("seq"), F.col("value").alias("raw"), "reason"
+    )
+    return apply_changes(state, last), rejects

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.operators import changelog as cl
 from fleetpulse.operators import clusters
+from fleetpulse.operators import messages as msg
 from fleetpulse.operators.serving import position_feed
 from fleetpulse.plans import writers
 from fleetpulse.session import new_run_folder
@@ -53,3 +54,14 @@ def synced_map_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Density clusters at the default zoom of the table after a changelog sync."""
     table, _ = synced_table(spark, base_dir)
     return clusters.density_clusters(position_feed(table))
+
+
+def serving_table_from_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Backfill: the serving table after applying the whole raw message log, in arrival order.
+
+    The batch form of the live tracking service, for rebuilding the table
+    after an outage or checking the live table against the log.
+    """
+    keyed = msg.keyed_messages(tables.bus_messages(spark, base_dir)).select("seq", "bus_key", "value")
+    table, _ = cl.apply_messages(tables.bus_state(spark, base_dir), keyed)
+    return table
