@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetpulse.operators import clusters, serving, viewports
+from fleetpulse.operators import clusters, greedy, serving, viewports
 from fleetpulse.sources import tables
 
 
@@ -87,6 +87,11 @@ def bus_map_cells(spark: SparkSession, base_dir: str) -> DataFrame:
     return clusters.bus_cells(_feed(spark, base_dir))
 
 
+def greedy_marker_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clusters at the default zoom as a greedy marker clusterer forms them, in bus id order."""
+    return greedy.greedy_clusters(_feed(spark, base_dir))
+
+
 # Reference SQL (DuckDB dialect) stating what the map jobs return, over the
 # stored tables registered as views under their names. The tests compare the
 # jobs with these queries.
