@@ -15,6 +15,7 @@ from fleetpulse.functions import fields as fx
 from fleetpulse.functions import payloads as px
 from fleetpulse.operators import clusters, ingest
 from fleetpulse.operators.latest import latest_by
+from fleetpulse.plans import map_jobs as map_sql
 from fleetpulse.plans import writers
 from fleetpulse.schemas import PING_COLUMNS, SERVING_COLUMNS
 from fleetpulse.session import new_run_folder
@@ -303,3 +304,17 @@ UNION ALL
 SELECT s.busid, s.latitude, s.longitude, s.nextstopdistance, s.nextstopid, s.phase, s.routeid, s.timereceived
 FROM bus_state s WHERE s.busid NOT IN (SELECT busid FROM applied)
 """
+
+FLEET_CLUSTERS_FROM_PINGS_SQL = (
+    TYPED_LINES_SQL
+    + """
+, positions AS (
+    SELECT bus_id AS "busID", longitude AS long, latitude AS lat FROM clean
+    QUALIFY row_number() OVER (PARTITION BY bus_id ORDER BY line_id DESC) = 1
+), on_map AS (
+    SELECT * FROM positions
+    WHERE isfinite(lat) AND isfinite(long) AND lat BETWEEN -90 AND 90 AND long BETWEEN -180 AND 180
+)"""
+    + f", placed AS ({map_sql.placed_sql('13')}), cells AS ({map_sql.CELLS_SQL}) "
+    + map_sql.clusters_sql()
+)

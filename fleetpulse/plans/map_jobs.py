@@ -113,7 +113,7 @@ WITH parsed AS (
 """
 
 
-def _placed_sql(zoom_expr: str, source: str = "on_map", extra: str = "") -> str:
+def placed_sql(zoom_expr: str, source: str = "on_map", extra: str = "") -> str:
     world = f"(256.0 * pow(2.0, {zoom_expr}))"
     s = "sin(radians(greatest(least(lat, 85.05112878), -85.05112878)))"
     return f"""
@@ -124,13 +124,13 @@ def _placed_sql(zoom_expr: str, source: str = "on_map", extra: str = "") -> str:
     """
 
 
-_CELLS_SQL = """
+CELLS_SQL = """
     SELECT *, CAST(floor(px / 60.0) AS BIGINT) AS cell_x, CAST(floor(py / 60.0) AS BIGINT) AS cell_y
     FROM placed
 """
 
 
-def _clusters_sql(group: str = "") -> str:
+def clusters_sql(group: str = "") -> str:
     return f"""
     SELECT {group} zoom, cell_x, cell_y, count(*) AS bus_count,
            CAST(sum(CAST(round(lat * 1e6) AS BIGINT)) AS BIGINT) / count(*) / 1e6 AS lat,
@@ -154,16 +154,16 @@ SELECT struct_pack(lat := lat, lng := long) AS position, "busID" AS label FROM f
 """
 
 DENSITY_CLUSTERS_SQL = (
-    FEED_SQL + f", placed AS ({_placed_sql('13')}), cells AS ({_CELLS_SQL}) " + _clusters_sql()
+    FEED_SQL + f", placed AS ({placed_sql('13')}), cells AS ({CELLS_SQL}) " + clusters_sql()
 )
 
 BUS_MAP_CELLS_SQL = (
-    FEED_SQL + f", placed AS ({_placed_sql('13')}), cells AS ({_CELLS_SQL}) "
+    FEED_SQL + f", placed AS ({placed_sql('13')}), cells AS ({CELLS_SQL}) "
     + 'SELECT "busID", px, py, cell_x, cell_y FROM cells'
 )
 
 CELL_SNAPSHOTS_SQL = (
-    FEED_SQL + f", placed AS ({_placed_sql('13')}), cells AS ({_CELLS_SQL}) "
+    FEED_SQL + f", placed AS ({placed_sql('13')}), cells AS ({CELLS_SQL}) "
     + """SELECT zoom, cell_x, cell_y,
               list(struct_pack("busID" := "busID", long := long, lat := lat) ORDER BY "busID") AS positions,
               CAST(count(*) AS BIGINT) AS bus_count
@@ -174,8 +174,8 @@ _PYRAMID_CTE = (
     FEED_SQL
     + ", zooms AS (SELECT CAST(range AS INTEGER) AS z FROM range(10, 17)), "
     + "levels AS (SELECT on_map.*, zooms.z FROM on_map, zooms), "
-    + f"placed AS ({_placed_sql('z', 'levels')}), cells AS ({_CELLS_SQL}), "
-    + f"pyramid AS ({_clusters_sql()})"
+    + f"placed AS ({placed_sql('z', 'levels')}), cells AS ({CELLS_SQL}), "
+    + f"pyramid AS ({clusters_sql()})"
 )
 
 CLUSTER_PYRAMID_SQL = _PYRAMID_CTE + " SELECT * FROM pyramid"
@@ -241,8 +241,8 @@ MAP_VIEW_CLUSTERS_SQL = (
     FEED_SQL
     + _BOUNDS_CTE
     + ", visible_on_map AS (SELECT * FROM visible WHERE lat BETWEEN -90 AND 90 AND long BETWEEN -180 AND 180)"
-    + f", placed AS ({_placed_sql('zoom', 'visible_on_map', 'view_id,')}), cells AS ({_CELLS_SQL}) "
-    + _clusters_sql("view_id,")
+    + f", placed AS ({placed_sql('zoom', 'visible_on_map', 'view_id,')}), cells AS ({CELLS_SQL}) "
+    + clusters_sql("view_id,")
 )
 
 _CLICKS_CTE = r"""
@@ -261,7 +261,7 @@ _CLICKS_CTE = r"""
 
 _MEMBERS_CTE = (
     _CLICKS_CTE
-    + f", placed AS ({_placed_sql('z', 'levels')}), cells AS ({_CELLS_SQL}), "
+    + f", placed AS ({placed_sql('z', 'levels')}), cells AS ({CELLS_SQL}), "
     + """members AS (
         SELECT k.view_id, k.zoom, k.cell_x, k.cell_y, c."busID", c.long, c.lat
         FROM clicks k JOIN cells c ON c.zoom = k.zoom AND c.cell_x = k.cell_x AND c.cell_y = k.cell_y
@@ -274,8 +274,8 @@ CLUSTER_DRILLDOWN_CHILDREN_SQL = (
     FEED_SQL
     + _MEMBERS_CTE
     + ", deeper AS (SELECT view_id, \"busID\", long, lat, zoom + 1 AS z FROM members WHERE zoom < 20)"
-    + f", placed2 AS ({_placed_sql('z', 'deeper', 'view_id,')})"
+    + f", placed2 AS ({placed_sql('z', 'deeper', 'view_id,')})"
     + ", cells2 AS (SELECT *, CAST(floor(px / 60.0) AS BIGINT) AS cell_x, "
     + "CAST(floor(py / 60.0) AS BIGINT) AS cell_y FROM placed2)"
-    + _clusters_sql("view_id,").replace("FROM cells GROUP", "FROM cells2 GROUP")
+    + clusters_sql("view_id,").replace("FROM cells GROUP", "FROM cells2 GROUP")
 )

@@ -33,11 +33,19 @@ def read_ping_files(spark: SparkSession, path: str, first_line_id: int = 0) -> D
 
 
 def number_lines(raw: DataFrame, first_line_id: int = 0) -> DataFrame:
-    """Number the lines of a text-source DataFrame (column ``value``) per file and overall."""
+    """Number the lines of a text-source DataFrame (column ``value``) per file and overall.
+
+    The file name and split start come from the source's ``_metadata``, or from
+    ``_file_name`` and ``_file_block_start`` columns when a stream carried them.
+    """
+    if "_file_name" in raw.columns:
+        name, split = F.col("_file_name"), F.col("_file_block_start")
+    else:
+        name, split = F.col("_metadata.file_name"), F.col("_metadata.file_block_start")
     rows = raw.select(
         F.col("value").alias("line"),
-        F.col("_metadata.file_name").alias("source_file"),
-        F.col("_metadata.file_block_start").alias("_split"),
+        name.alias("source_file"),
+        split.alias("_split"),
         F.monotonically_increasing_id().alias("_row"),
     )
     splits = rows.groupBy("source_file", "_split").agg(

@@ -1,7 +1,7 @@
 """Streaming services: the batch operators run per micro-batch with exactly-once sinks.
 
-Every service is ``readStream`` -> (stateless steps, or the stateful
-first-delivery filter) -> ``foreachBatch``. The batch function reuses the
+Every service is ``readStream`` -> (stateless steps, or the per-key
+first-delivery aggregation of ``dedupe``) -> ``foreachBatch``. The batch function reuses the
 batch operators and writes its outputs as folders named by batch id:
 
 * appended outputs (typed pings, quarantines, the keyed log, the changelog)
@@ -36,6 +36,7 @@ from fleetpulse.plans import writers
 from fleetpulse.plans.ingest_jobs import ping_messages
 from fleetpulse.schemas import PING_COLUMNS, SERVING_COLUMNS
 from fleetpulse.sinks import versioned
+from fleetpulse.sources.ping_files import number_lines
 from fleetpulse.streaming import dedupe
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -60,9 +61,14 @@ def start(
     checkpoint: str,
     trigger: dict | None = None,
     name: str | None = None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start ``stream`` into ``handle_batch`` with its checkpoint; available-now by default."""
-    writer = stream.writeStream.foreachBatch(handle_batch).option("checkpointLocation", checkpoint)
+    writer = (
+        stream.writeStream.foreachBatch(handle_batch)
+        .outputMode(output_mode)
+        .option("checkpointLocation", checkpoint)
+    )
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(**(trigger or AVAILABLE_NOW))
@@ -100,6 +106,27 @@ def ingest_batches(out_root: str) -> Callable[[DataFrame, int], None]:
     return handle
 
 
+# Line ids of files ingested by a stream: the micro-batch id in the high bits,
+# the line's position within the batch (file-name order) below.
+BATCH_LINE_ID_SHIFT = 40
+
+
+def csv_ingest_batches(out_root: str) -> Callable[[DataFrame, int], None]:
+    """Ingest raw CSV ping files from ``sources.ping_file_stream``: number, type, quarantine.
+
+    A stream has no global line count, so ``line_id`` is the batch id shifted
+    left by ``BATCH_LINE_ID_SHIFT`` bits plus the line's position in the batch;
+    it grows with arrival order across batches and is stable on a repeat.
+    """
+    typed = ingest_batches(out_root)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        lines = number_lines(batch, first_line_id=batch_id << BATCH_LINE_ID_SHIFT)
+        typed(lines, batch_id)
+
+    return handle
+
+
 def publish_batches(out_root: str) -> Callable[[DataFrame, int], None]:
     """JSON messages of the clean pings of each batch, appended to the message log in line_id order."""
 
@@ -113,10 +140,47 @@ def publish_batches(out_root: str) -> Callable[[DataFrame, int], None]:
 # ---------------------------------------------------------------- messages
 
 
-def delivered(messages: DataFrame) -> DataFrame:
-    """The message stream without repeats, null values or empty values."""
-    first = dedupe.first_deliveries(messages)
-    return first.filter(F.col("value").isNotNull() & (F.col("value") != ""))
+def on_new_messages(
+    handle: Callable[[DataFrame, int], None], out_root: str, skip_empty: bool = True
+) -> Callable[[DataFrame, int], None]:
+    """Wrap a message handler: it receives each batch's first deliveries as message rows.
+
+    With ``skip_empty`` the rows whose value is null or empty are left out, as
+    a consumer skips them. The high-water mark of the de-duplication is kept
+    under ``out_root/_high_water``.
+    """
+    mark_root = f"{out_root}/_high_water"
+
+    def wrapped(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        rows = dedupe.new_deliveries(batch, batch_id, mark_root)
+        if skip_empty:
+            rows = rows.filter(F.col("value").isNotNull() & (F.col("value") != ""))
+        handle(rows, batch_id)
+        dedupe.commit_high_water(batch, batch_id, mark_root)
+        batch.unpersist()
+
+    return wrapped
+
+
+def message_service(
+    messages: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    out_root: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    skip_empty: bool = True,
+    name: str | None = None,
+) -> StreamingQuery:
+    """Start a service over a raw message stream: retried sends removed, then ``handle`` per batch."""
+    return start(
+        dedupe.first_deliveries(messages),
+        on_new_messages(handle, out_root, skip_empty),
+        checkpoint,
+        trigger,
+        name,
+        output_mode="update",
+    )
 
 
 def dedupe_batches(out_root: str) -> Callable[[DataFrame, int], None]:
@@ -149,8 +213,8 @@ def _keyed(batch: DataFrame, out_root: str, batch_id: int, partitions: int) -> D
     if not versioned.path_exists(batch.sparkSession, f"{target}/_SUCCESS"):
         (
             keyed.withColumn("partition", F.pmod(F.hash("bus_key"), F.lit(partitions)))
-            .repartition("partition")
-            .sortWithinPartitions("seq")
+            .repartitionByRange("partition", "seq")
+            .sortWithinPartitions("partition", "seq")
             .write.mode("overwrite")
             .partitionBy("partition")
             .parquet(target)

@@ -9,6 +9,7 @@ the connector is on the class path; only the file path is exercised here.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetpulse.schemas import CHANGELOG_SCHEMA, MESSAGE_SCHEMA, PING_LINE_SCHEMA
 
@@ -25,6 +26,22 @@ def ping_line_stream(spark: SparkSession, folder: str, files_per_batch: int | No
     return _file_stream(spark, folder, PING_LINE_SCHEMA, files_per_batch)
 
 
+def ping_file_stream(spark: SparkSession, folder: str, files_per_batch: int | None = 1) -> DataFrame:
+    """Raw ping CSV files as they land: each line with its file name and split start.
+
+    ``services.csv_ingest_batches`` numbers the lines per micro-batch; every
+    file arrives whole, so its line 0 is in the same batch as the rest.
+    """
+    reader = spark.readStream.option("lineSep", "\n")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.text(folder).select(
+        "value",
+        F.col("_metadata.file_name").alias("_file_name"),
+        F.col("_metadata.file_block_start").alias("_file_block_start"),
+    )
+
+
 def message_stream(spark: SparkSession, folder: str, files_per_batch: int | None = 1) -> DataFrame:
     """The raw message log (``seq, msg_key, value, ingest_time``) as it lands, in seq order."""
     return _file_stream(spark, folder, MESSAGE_SCHEMA, files_per_batch)

@@ -15,6 +15,7 @@ CASES = [
     (ingest_jobs.late_ping_buses, ingest_jobs.LATE_PING_BUSES_SQL),
     (ingest_jobs.files_to_serving_table, ingest_jobs.FILES_TO_SERVING_TABLE_SQL),
     (ingest_jobs.event_time_serving_table, ingest_jobs.EVENT_TIME_SERVING_TABLE_SQL),
+    (ingest_jobs.fleet_clusters_from_pings, ingest_jobs.FLEET_CLUSTERS_FROM_PINGS_SQL),
     (map_jobs.serve_position_feed, map_jobs.SERVE_POSITION_FEED_SQL),
     (map_jobs.position_snapshot, map_jobs.POSITION_SNAPSHOT_SQL),
     (map_jobs.bus_markers, map_jobs.BUS_MARKERS_SQL),

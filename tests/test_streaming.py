@@ -13,7 +13,7 @@ import pytest
 from fleetpulse.operators import messages as msg
 from fleetpulse.schemas import CHANGELOG_SCHEMA, MESSAGE_SCHEMA
 from fleetpulse.sinks import versioned
-from fleetpulse.streaming import dedupe, services, sources
+from fleetpulse.streaming import services, sources
 from support import assert_same_rows, spark_rows
 
 
@@ -81,6 +81,10 @@ def _run(spark, stream, handler, checkpoint):
     services.run_to_end(services.start(stream, handler, checkpoint))
 
 
+def _serve(stream, handler, work):
+    services.run_to_end(services.message_service(stream, handler, f"{work}/out", f"{work}/cp"))
+
+
 def _all_rows():
     return [r for batch in MESSAGES for r in batch]
 
@@ -92,8 +96,11 @@ def work():
 
 def test_dedupe_keeps_first_delivery_across_and_within_batches(spark, work):
     land(spark, f"{work}/in", MESSAGE_SCHEMA, MESSAGES)
-    stream = dedupe.first_deliveries(sources.message_stream(spark, f"{work}/in"))
-    _run(spark, stream, services.dedupe_batches(f"{work}/out"), f"{work}/cp")
+    stream = sources.message_stream(spark, f"{work}/in")
+    out = f"{work}/out"
+    services.run_to_end(
+        services.message_service(stream, services.dedupe_batches(out), out, f"{work}/cp", skip_empty=False)
+    )
     got = services.read_appended(spark, f"{work}/out", "messages", MESSAGE_SCHEMA)
     expected = msg.first_deliveries(spark.createDataFrame(_all_rows(), MESSAGE_SCHEMA))
     assert_same_rows(spark_rows(got), spark_rows(expected))
@@ -103,8 +110,8 @@ def test_dedupe_keeps_first_delivery_across_and_within_batches(spark, work):
 @pytest.mark.parametrize("files_per_batch", [1, 2, 3])
 def test_latest_table_does_not_depend_on_batch_cuts(spark, work, files_per_batch):
     land(spark, f"{work}/in", MESSAGE_SCHEMA, MESSAGES)
-    stream = services.delivered(sources.message_stream(spark, f"{work}/in", files_per_batch))
-    _run(spark, stream, services.latest_batches(f"{work}/out"), f"{work}/cp")
+    stream = sources.message_stream(spark, f"{work}/in", files_per_batch)
+    _serve(stream, services.latest_batches(f"{work}/out"), work)
     table = {r.bus_key: r.seq for r in services.read_table(spark, f"{work}/out").collect()}
     assert table == {"101": 8, "202": 11, "303": 9, "7": 10}
     log = services.read_keyed_log(spark, f"{work}/out").collect()
@@ -113,8 +120,8 @@ def test_latest_table_does_not_depend_on_batch_cuts(spark, work, files_per_batch
 
 def test_event_time_table_ignores_stale_message(spark, work):
     land(spark, f"{work}/in", MESSAGE_SCHEMA, MESSAGES)
-    stream = services.delivered(sources.message_stream(spark, f"{work}/in"))
-    _run(spark, stream, services.event_time_latest_batches(f"{work}/out"), f"{work}/cp")
+    stream = sources.message_stream(spark, f"{work}/in")
+    _serve(stream, services.event_time_latest_batches(f"{work}/out"), work)
     table = {r.bus_key: r.seq for r in services.read_table(spark, f"{work}/out", services.EVENT_LATEST_DDL).collect()}
     # 202's last message (seq 11) is older by time received, so seq 2 stays; "7" has no time.
     assert table == {"101": 8, "202": 2, "303": 9}
@@ -125,9 +132,9 @@ def test_event_time_table_ignores_stale_message(spark, work):
 def test_restart_and_repeated_batch_leave_table_unchanged(spark, work):
     land(spark, f"{work}/in", MESSAGE_SCHEMA, MESSAGES[:1])
     handler = services.latest_batches(f"{work}/out")
-    _run(spark, services.delivered(sources.message_stream(spark, f"{work}/in")), handler, f"{work}/cp")
+    _serve(sources.message_stream(spark, f"{work}/in"), handler, work)
     land(spark, f"{work}/in", MESSAGE_SCHEMA, MESSAGES[1:], first=1)
-    _run(spark, services.delivered(sources.message_stream(spark, f"{work}/in")), handler, f"{work}/cp")
+    _serve(sources.message_stream(spark, f"{work}/in"), handler, work)
     before = spark_rows(services.read_table(spark, f"{work}/out"))
     last = versioned.latest_version(spark, f"{work}/out/table")
     handler(spark.createDataFrame([], MESSAGE_SCHEMA), last)
@@ -170,8 +177,32 @@ def test_message_serving_never_deletes_and_rewrites_outputs(spark, work):
     )
     outputs = {"count": lambda table: table.groupBy().count()}
     handler = services.message_serving_batches(f"{work}/out", state, outputs)
-    _run(spark, services.delivered(sources.message_stream(spark, f"{work}/in")), handler, f"{work}/cp")
+    _serve(sources.message_stream(spark, f"{work}/in"), handler, work)
     table = {r.busid: r.latitude for r in services.read_serving(spark, f"{work}/out").collect()}
     # "7" lacks the serving fields, so it is quarantined rather than applied.
     assert table == {"999": "40.0", "101": "41.0", "202": "42.0", "303": "40.35"}
     assert services.read_output(spark, f"{work}/out", "count").first()[0] == 4
+
+
+def test_raw_csv_files_stream(spark, work):
+    # Made-up ping files; the second starts without a header, so its line 0 is dropped anyway.
+    first = ["lat,lon,received,bus,dist,dir,phase,route,trip,next_m,next",
+             "40.7,-73.9,2026/3/2 0:01,b1,1,0,P,R,x,5,S1",
+             "40.8,-73.8,2026/3/2 0:02,b2,1,0,P,R,NULL,5,S1",
+             ""]
+    second = ["40.1,-73.1,2026/3/2 0:03,b3,1,0,P,R,x,5,S1",
+              "40.2,-73.2,2026/3/2 0:04,b1,1,1,P,R,x,6,S2\r"]
+    os.makedirs(f"{work}/in")
+    for i, (name, lines) in enumerate([("a.csv", first), ("b.csv", second)]):
+        path = f"{work}/in/{name}"
+        with open(path, "w", encoding="utf-8", newline="") as f:
+            f.write("".join(line + "\n" for line in lines))
+        os.utime(path, (time.time() - 50 + i, time.time() - 50 + i))
+    handler = services.csv_ingest_batches(f"{work}/out")
+    _run(spark, sources.ping_file_stream(spark, f"{work}/in"), handler, f"{work}/cp")
+    pings = services.read_appended(spark, f"{work}/out", "pings", services.TYPED_PING_DDL).collect()
+    assert sorted((p.bus_id, p.next_stop_id) for p in pings) == [("b1", "S1"), ("b1", "S2\r")]
+    rejects = services.read_appended(spark, f"{work}/out", "rejects", services.LINE_REJECT_DDL).collect()
+    assert [r.reason for r in rejects] == ["null_token"]
+    ids = sorted(pings, key=lambda p: p.line_id)
+    assert [p.latitude for p in ids] == [40.7, 40.2]
