@@ -9,17 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A decimal number as the CSV writer may send it: optional sign, digits with an
-# optional fraction and exponent, or the words NaN and Infinity; surrounding
-# white space is allowed.
-DECIMAL_PATTERN = r"^\s*[+-]?(NaN|Infinity|(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)\s*$"
-
-# A finite decimal number, as stored in text columns of the serving table.
-FINITE_DECIMAL_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
-
-# A whole number with optional sign and surrounding white space.
-INTEGER_PATTERN = r"^\s*[+-]?\d+\s*$"
-
 # The time a ping was received: yyyy/M/d H:mm, with 1-2 digit month, day and
 # hour and a 2-digit minute.
 RECEIVED_TIME_PATTERN = r"^(\d{4})/(\d{1,2})/(\d{1,2}) (\d{1,2}):(\d{2})$"

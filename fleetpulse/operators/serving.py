@@ -23,7 +23,7 @@ def position_feed(table: DataFrame) -> DataFrame:
     )
 
 
-def position_list(sort_key: str = "busID"):
+def position_list():
     """Aggregate of a sorted ``array<struct<busID, long, lat>>`` of positions.
 
     ``sort_array`` orders structs by their first field, the bus id, in code-point order.

@@ -21,9 +21,6 @@ from fleetpulse.schemas import PING_COLUMNS, SERVING_COLUMNS
 from fleetpulse.session import new_run_folder
 from fleetpulse.sources import tables
 
-POSITION_COLUMNS = ["busID", "long", "lat", "line_id", "time_received"]
-
-
 def clean_pings(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest.clean_pings(tables.ping_lines(spark, base_dir))
 

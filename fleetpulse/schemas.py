@@ -156,5 +156,3 @@ LINE_REJECT_REASONS = [NULL_TOKEN, TOO_FEW_FIELDS, BAD_NUMBER, BAD_TIMESTAMP]
 # Reasons a message payload is quarantined.
 INVALID_JSON = "invalid_json"
 MISSING_FIELD = "missing_field"
-
-REJECT_SCHEMA_DDL = "seq bigint, raw string, reason string"
