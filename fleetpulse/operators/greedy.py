@@ -69,15 +69,15 @@ def greedy_clusters(positions: DataFrame, zoom: int = geo.DEFAULT_ZOOM, box: flo
         F.floor(F.col("px") / F.lit(float(box))).cast("bigint").alias("gx"),
         F.floor(F.col("py") / F.lit(float(box))).cast("bigint").alias("gy"),
     ).persist()
-
-    centres = spark.createDataFrame([], "gx bigint, gy bigint, c_bus string, c_px double, c_py double")
-    decided = spark.createDataFrame([], "gx bigint, gy bigint")
     within = (F.abs(F.col("px") - F.col("c_px")) <= box) & (F.abs(F.col("py") - F.col("c_py")) <= box)
 
-    while True:
-        open_markers = markers.join(decided, ["gx", "gy"], "left_anti")
-        if open_markers.isEmpty():
-            break
+    # Decided cells, each with its centre or with null centre columns.
+    cells = spark.createDataFrame([], "gx bigint, gy bigint, c_bus string, c_px double, c_py double")
+    total_cells = markers.select("gx", "gy").distinct().count()
+    decided_count = 0
+    while decided_count < total_cells:
+        centres = cells.filter(F.col("c_bus").isNotNull())
+        open_markers = markers.join(cells.select("gx", "gy"), ["gx", "gy"], "left_anti")
         near = _around(centres, "gx", "gy").select(
             F.col("_nx").alias("gx"), F.col("_ny").alias("gy"), "c_bus", "c_px", "c_py"
         )
@@ -90,8 +90,6 @@ def greedy_clusters(positions: DataFrame, zoom: int = geo.DEFAULT_ZOOM, box: flo
         candidates = unblocked.groupBy("gx", "gy").agg(F.min(F.struct("busID", "px", "py")).alias("_c")).select(
             "gx", "gy", F.col("_c.busID").alias("cand"), F.col("_c.px").alias("cand_px"), F.col("_c.py").alias("cand_py")
         )
-        candidates = _cut(candidates)
-        empty_cells = open_markers.select("gx", "gy").distinct().join(candidates, ["gx", "gy"], "left_anti")
         rivals = (
             _around(candidates, "gx", "gy", [o for o in NEIGHBOURS if o != (0, 0)])
             .select(F.col("_nx").alias("gx"), F.col("_ny").alias("gy"), F.col("cand").alias("rival"))
@@ -100,13 +98,17 @@ def greedy_clusters(positions: DataFrame, zoom: int = geo.DEFAULT_ZOOM, box: flo
         )
         winners = candidates.join(rivals, ["gx", "gy"], "left").filter(
             F.col("first_rival").isNull() | (F.col("cand") < F.col("first_rival"))
+        ).select("gx", "gy", F.col("cand").alias("c_bus"), F.col("cand_px").alias("c_px"), F.col("cand_py").alias("c_py"))
+        empty_cells = (
+            open_markers.select("gx", "gy")
+            .distinct()
+            .join(candidates, ["gx", "gy"], "left_anti")
+            .select("gx", "gy", *[F.lit(None).cast(t).alias(c) for c, t in [("c_bus", "string"), ("c_px", "double"), ("c_py", "double")]])
         )
-        new_centres = winners.select(
-            "gx", "gy", F.col("cand").alias("c_bus"), F.col("cand_px").alias("c_px"), F.col("cand_py").alias("c_py")
-        )
-        centres = _cut(centres.unionByName(new_centres))
-        decided = _cut(decided.unionByName(new_centres.select("gx", "gy")).unionByName(empty_cells))
+        cells = _cut(cells.unionByName(winners).unionByName(empty_cells))
+        decided_count = cells.count()
 
+    centres = cells.filter(F.col("c_bus").isNotNull())
     near = _around(centres, "gx", "gy").select(
         F.col("_nx").alias("gx"), F.col("_ny").alias("gy"), "c_bus", "c_px", "c_py"
     )
@@ -120,7 +122,6 @@ def greedy_clusters(positions: DataFrame, zoom: int = geo.DEFAULT_ZOOM, box: flo
     )
     counts = membership.groupBy("first_bus").agg(F.count(F.lit(1)).alias("bus_count"))
     starts = markers.select(F.col("busID").alias("first_bus"), "lat", F.col("long").alias("lon"))
-    result = counts.join(starts, "first_bus").select(
+    return counts.join(starts, "first_bus").select(
         "first_bus", "bus_count", "lat", "lon", geo.tier(F.col("bus_count")).alias("tier")
     )
-    return result
