@@ -64,8 +64,14 @@ def rank_within_key(
     prev = f"prev_{order}"
     blocked = df.withColumn("_block", F.floor(F.col(order) / F.lit(block_width)).cast("bigint"))
 
-    per_block = blocked.groupBy(key, "_block").agg(
-        F.count(F.lit(1)).alias("_n"), F.max(order).alias("_block_last")
+    in_block = Window.partitionBy(key, "_block").orderBy(order)
+    ranked = blocked.withColumn("_rank", F.row_number().over(in_block)).withColumn(
+        "_prev_in_block", F.lag(order).over(in_block)
+    )
+    # Per-block counts come from the ranked rows themselves, which are already
+    # partitioned by (key, block): no second pass over the input.
+    per_block = ranked.groupBy(key, "_block").agg(
+        F.max("_rank").alias("_n"), F.max(order).alias("_block_last")
     )
     block_order = Window.partitionBy(key).orderBy("_block")
     offsets = per_block.select(
@@ -74,11 +80,6 @@ def rank_within_key(
         (F.sum("_n").over(block_order) - F.col("_n")).alias("_offset"),
         F.lag("_block_last").over(block_order).alias("_prev_block_last"),
     )
-
-    in_block = Window.partitionBy(key, "_block").orderBy(order)
-    ranked = blocked.withColumn("_rank", F.row_number().over(in_block)).withColumn(
-        "_prev_in_block", F.lag(order).over(in_block)
-    )
     return (
         ranked.join(offsets, [key, "_block"])
         .withColumn("position", (F.col("_offset") + F.col("_rank")).cast("bigint"))
