@@ -420,3 +420,35 @@ def read_appended(spark: SparkSession, out_root: str, name: str, ddl: str) -> Da
 TYPED_PING_DDL = writers.TYPED_PING_DDL
 LINE_REJECT_DDL = writers.LINE_REJECT_DDL
 MESSAGE_LOG_DDL = writers.MESSAGE_LOG_DDL
+
+
+# ---------------------------------------------------------------- fixed refresh
+
+
+def refresh_ticker(
+    spark: SparkSession,
+    serving_root: str,
+    outputs: dict[str, Callable[[DataFrame], DataFrame]],
+    out_root: str,
+    checkpoint: str,
+    seconds: int = 5,
+) -> StreamingQuery:
+    """Re-derive ``outputs`` from the newest serving table every ``seconds``, changed or not.
+
+    A micro-batch runs only when its source has new rows, so the refresh is
+    driven by Spark's ``rate`` source (one row per second) with a
+    processing-time trigger of ``seconds``. Each tick reads the newest
+    committed version of the serving table kept by another service at
+    ``serving_root`` and writes every output as version ``tick``.
+    """
+    ticks = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        state = versioned.read_version(spark, serving_root, schema=SERVING_STATE_DDL)
+        if state is None:
+            return
+        table = serving_view(state)
+        for name, derive in outputs.items():
+            versioned.write_version(derive(table), f"{out_root}/{name}", batch_id)
+
+    return start(ticks, handle, checkpoint, {"processingTime": f"{seconds} seconds"})

@@ -206,3 +206,23 @@ def test_raw_csv_files_stream(spark, work):
     assert [r.reason for r in rejects] == ["null_token"]
     ids = sorted(pings, key=lambda p: p.line_id)
     assert [p.latitude for p in ids] == [40.7, 40.2]
+
+
+def test_refresh_ticker_emits_unchanged_snapshots(spark, work):
+    from fleetpulse.operators import serving
+
+    state = spark.createDataFrame(
+        [("b1", "40.7", "-73.9", None, None, None, None, None, -1, False)], services.SERVING_STATE_DDL
+    )
+    versioned.write_version(state, f"{work}/out/serving", 0)
+    outputs = {"snapshot": lambda t: serving.position_snapshot(serving.position_feed(t))}
+    query = services.refresh_ticker(spark, f"{work}/out/serving", outputs, f"{work}/feed", f"{work}/cp", seconds=1)
+    deadline = time.time() + 60
+    while time.time() < deadline and len(versioned.committed_versions(spark, f"{work}/feed/snapshot")) < 3:
+        time.sleep(0.5)
+    query.stop()
+    versions = versioned.committed_versions(spark, f"{work}/feed/snapshot")
+    assert len(versions) >= 3
+    for v in versions:
+        row = versioned.read_version(spark, f"{work}/feed/snapshot", v).first()
+        assert row.bus_count == 1 and row.positions[0].busID == "b1"
