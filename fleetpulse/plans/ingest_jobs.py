@@ -263,11 +263,19 @@ FROM arrival a JOIN event e USING (bus_id)
 WHERE a.line_id <> e.line_id
 """
 
-_SERVING_TEXT_SQL = """
+def _number_text_sql(column: str) -> str:
+    """Decimal text of a double as Spark writes it for the non-finite values."""
+    return (
+        f"CASE WHEN isnan({column}) THEN 'NaN' WHEN {column} = 'inf'::DOUBLE THEN 'Infinity' "
+        f"WHEN {column} = '-inf'::DOUBLE THEN '-Infinity' ELSE CAST({column} AS VARCHAR) END"
+    )
+
+
+_SERVING_TEXT_SQL = f"""
     bus_id AS busid,
-    CAST(latitude AS VARCHAR) AS latitude,
-    CAST(longitude AS VARCHAR) AS longitude,
-    CAST(next_stop_distance AS VARCHAR) AS nextstopdistance,
+    {_number_text_sql("latitude")} AS latitude,
+    {_number_text_sql("longitude")} AS longitude,
+    {_number_text_sql("next_stop_distance")} AS nextstopdistance,
     next_stop_id AS nextstopid, phase, route_id AS routeid,
     strftime(time_received, '%Y-%m-%dT%H:%M') AS timereceived
 """
