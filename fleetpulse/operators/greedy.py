@@ -122,6 +122,10 @@ def greedy_clusters(positions: DataFrame, zoom: int = geo.DEFAULT_ZOOM, box: flo
     )
     counts = membership.groupBy("first_bus").agg(F.count(F.lit(1)).alias("bus_count"))
     starts = markers.select(F.col("busID").alias("first_bus"), "lat", F.col("long").alias("lon"))
-    return counts.join(starts, "first_bus").select(
-        "first_bus", "bus_count", "lat", "lon", geo.tier(F.col("bus_count")).alias("tier")
+    result = _cut(
+        counts.join(starts, "first_bus").select(
+            "first_bus", "bus_count", "lat", "lon", geo.tier(F.col("bus_count")).alias("tier")
+        )
     )
+    markers.unpersist()
+    return result
