@@ -22,6 +22,7 @@ from fleetpulse.session import new_run_folder
 from fleetpulse.sources import tables
 
 def clean_pings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed pings of every accepted ping line (no writes)."""
     return ingest.clean_pings(tables.ping_lines(spark, base_dir))
 
 
