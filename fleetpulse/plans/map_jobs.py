@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fleetpulse.functions import geo
 from fleetpulse.operators import clusters, greedy, serving, viewports
 from fleetpulse.sources import tables
 
@@ -87,6 +89,20 @@ def bus_map_cells(spark: SparkSession, base_dir: str) -> DataFrame:
     return clusters.bus_cells(_feed(spark, base_dir))
 
 
+def route_positions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per route: how many buses of the feed run it now, and their centroid, for route map layers.
+
+    Buses without a route form their own group (null ``routeid``). The centroid
+    is computed as for density clusters, from integer sums of micro-degrees.
+    """
+    table = tables.bus_state(spark, base_dir)
+    feed = serving.position_feed(table).join(table.select(F.col("busid").alias("busID"), "routeid"), "busID")
+    counted = feed.groupBy("routeid").agg(*geo.centroid_sums("lat", "long"))
+    return counted.select(
+        "routeid", "bus_count", *geo.centroid(F.col("bus_count"), F.col("_lat_e6"), F.col("_lon_e6"))
+    )
+
+
 def greedy_marker_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clusters at the default zoom as a greedy marker clusterer forms them, in bus id order."""
     return greedy.greedy_clusters(_feed(spark, base_dir))
@@ -279,3 +295,11 @@ CLUSTER_DRILLDOWN_CHILDREN_SQL = (
     + "CAST(floor(py / 60.0) AS BIGINT) AS cell_y FROM placed2)"
     + clusters_sql("view_id,").replace("FROM cells GROUP", "FROM cells2 GROUP")
 )
+
+ROUTE_POSITIONS_SQL = FEED_SQL + """
+SELECT s.routeid, count(*) AS bus_count,
+       CAST(sum(CAST(round(f.lat * 1e6) AS BIGINT)) AS BIGINT) / count(*) / 1e6 AS lat,
+       CAST(sum(CAST(round(f.long * 1e6) AS BIGINT)) AS BIGINT) / count(*) / 1e6 AS lon
+FROM feed f JOIN bus_state s ON s.busid = f."busID"
+GROUP BY s.routeid
+"""

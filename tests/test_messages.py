@@ -200,3 +200,22 @@ def test_publish_round_trip(spark, base):
     )
     decoded = decoded.withColumnRenamed("seq", "line_id").join(finite.select("line_id"), "line_id", "left_semi")
     assert_same_rows(spark_rows(decoded), spark_rows(finite))
+
+
+def test_ingest_lag_report(spark, base):
+    epoch = datetime.datetime(1970, 1, 1)
+    groups = {}
+    for r in brute.keyed(brute.load(base, "bus_messages")):
+        t = brute.iso_minute(r["obj"].get("timeReceived"))
+        if t is None:
+            continue
+        ingest = r["ingest_time"]
+        lag = (ingest - t) / datetime.timedelta(seconds=1)
+        micros = (ingest - epoch) // datetime.timedelta(microseconds=1)
+        hour = epoch + datetime.timedelta(microseconds=micros - micros % 3_600_000_000)
+        groups.setdefault(hour, []).append(lag)
+    expected = [
+        (h, len(v), min(v), max(v), sum(v) / len(v), sum(x > 120 for x in v), sum(x >= 86400 for x in v))
+        for h, v in groups.items()
+    ]
+    assert_same_rows(spark_rows(message_jobs.ingest_lag_report(spark, base)), expected)

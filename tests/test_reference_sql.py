@@ -31,6 +31,7 @@ CASES = [
     (map_jobs.map_view_clusters, map_jobs.MAP_VIEW_CLUSTERS_SQL),
     (map_jobs.cluster_members, map_jobs.CLUSTER_MEMBERS_SQL),
     (map_jobs.cluster_drilldown_children, map_jobs.CLUSTER_DRILLDOWN_CHILDREN_SQL),
+    (map_jobs.route_positions, map_jobs.ROUTE_POSITIONS_SQL),
 ]
 
 
