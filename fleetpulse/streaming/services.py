@@ -153,11 +153,12 @@ def on_new_messages(
 
     def wrapped(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        rows = dedupe.new_deliveries(batch, batch_id, mark_root)
+        mark = dedupe.high_water_before(batch.sparkSession, mark_root, batch_id)
+        rows = dedupe.new_deliveries(batch, mark)
         if skip_empty:
             rows = rows.filter(F.col("value").isNotNull() & (F.col("value") != ""))
         handle(rows, batch_id)
-        dedupe.commit_high_water(batch, batch_id, mark_root)
+        dedupe.commit_high_water(batch, batch_id, mark_root, mark)
         batch.unpersist()
 
     return wrapped
