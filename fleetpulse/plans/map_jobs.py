@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetpulse.functions import fields as fx
 from fleetpulse.functions import geo
 from fleetpulse.operators import clusters, greedy, serving, viewports
 from fleetpulse.sources import tables
@@ -103,6 +104,32 @@ def route_positions(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+# Minutes without a report after which a bus still shown on the map is stale.
+STALE_AFTER_MINUTES = 30
+
+
+def bus_staleness_report(spark: SparkSession, base_dir: str, stale_after: int = STALE_AFTER_MINUTES) -> DataFrame:
+    """Per bus of the serving table: minutes since its last report, and whether it is stale.
+
+    The map keeps every bus at its last position, also after it stops
+    reporting. The clock is the newest time received in the table, so the
+    report reads the table as of its own last update. Rows whose time is not
+    ``yyyy-MM-ddTHH:mm`` get no minutes and are not flagged.
+    """
+    table = tables.bus_state(spark, base_dir).select(
+        "busid", "timereceived", fx.iso_minute_time(F.col("timereceived")).alias("_t")
+    )
+    # The newest time as a scalar subquery: no join and nothing through the driver.
+    newest = table.agg(F.max("_t")).scalar()
+    minutes = F.timestamp_diff("MINUTE", F.col("_t"), newest)
+    return table.select(
+        "busid",
+        "timereceived",
+        minutes.alias("minutes_silent"),
+        (minutes > F.lit(stale_after)).alias("stale"),
+    )
+
+
 def greedy_marker_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clusters at the default zoom as a greedy marker clusterer forms them, in bus id order."""
     return greedy.greedy_clusters(_feed(spark, base_dir))
@@ -303,3 +330,16 @@ SELECT s.routeid, count(*) AS bus_count,
 FROM feed f JOIN bus_state s ON s.busid = f."busID"
 GROUP BY s.routeid
 """
+
+BUS_STALENESS_REPORT_SQL = r"""
+WITH t AS (
+    SELECT busid, timereceived,
+           CASE WHEN regexp_full_match(timereceived, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}')
+                THEN try_strptime(timereceived, '%Y-%m-%dT%H:%M') END AS ts
+    FROM bus_state
+), newest AS (SELECT max(ts) AS newest FROM t)
+SELECT busid, timereceived,
+       CAST(date_diff('minute', ts, newest) AS BIGINT) AS minutes_silent,
+       date_diff('minute', ts, newest) > 30 AS stale
+FROM t, newest
+"""

@@ -32,6 +32,7 @@ CASES = [
     (map_jobs.cluster_members, map_jobs.CLUSTER_MEMBERS_SQL),
     (map_jobs.cluster_drilldown_children, map_jobs.CLUSTER_DRILLDOWN_CHILDREN_SQL),
     (map_jobs.route_positions, map_jobs.ROUTE_POSITIONS_SQL),
+    (map_jobs.bus_staleness_report, map_jobs.BUS_STALENESS_REPORT_SQL),
 ]
 
 
