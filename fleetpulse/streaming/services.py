@@ -185,6 +185,8 @@ def message_service(
 
 
 def dedupe_batches(out_root: str) -> Callable[[DataFrame, int], None]:
+    """Append each batch's first deliveries, all four columns unchanged, to ``out_root/messages``."""
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         versioned.append_batch(batch, f"{out_root}/messages", batch_id)
 
