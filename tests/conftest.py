@@ -8,15 +8,16 @@ from fleetpulse.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    checkpoint_dir = tempfile.mkdtemp(prefix="fleetpulse-tests-")
     session = build_session(
         "local[4]",
         app_name="fleetpulse-tests",
-        conf={"spark.sql.shuffle.partitions": "8", "spark.checkpoint.dir": checkpoint_dir},
+        conf={"spark.sql.shuffle.partitions": "8"},
     )
     session.sparkContext.setLogLevel("ERROR")
+    # Use the shared checkpoint folder the environment names; only without one
+    # take a fresh temporary folder for this test session.
     if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(checkpoint_dir)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fleetpulse-tests-"))
     yield session
     session.stop()
 
