@@ -69,15 +69,3 @@ def number_lines(raw: DataFrame, first_line_id: int = 0) -> DataFrame:
         "line",
     )
 
-
-def write_ping_files(lines: DataFrame, folder: str) -> None:
-    """Write ping lines back out as text, one folder per source file, lines in order."""
-    (
-        lines.repartition("source_file")
-        .sortWithinPartitions("source_file", "line_no")
-        .select("source_file", "line")
-        .write.mode("overwrite")
-        .option("lineSep", "\n")
-        .partitionBy("source_file")
-        .text(folder)
-    )
