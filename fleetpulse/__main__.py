@@ -1,11 +1,19 @@
-"""Command line: run one batch job over a folder of tables and write its result.
+"""Command line: run batch jobs, or start a streaming service.
 
     python -m fleetpulse list
     python -m fleetpulse run current_positions --tables /data/fleet --out /results/positions
+    python -m fleetpulse serve live --landing /landing/messages --tables /data/fleet \
+        --out /tables/live --checkpoint /checkpoints/live
 
-With ``spark-submit``, pass this file and the same arguments. The result is
-written as Parquet (``--format`` for another file format) and replaced if it
-exists.
+With ``spark-submit``, pass this file and the same arguments. A batch result
+is written as Parquet (``--format`` for another file format) and replaced if
+it exists. Services run until stopped (``--once`` processes what has landed
+and exits):
+
+* ``ping-files``  raw CSV ping files -> typed pings and quarantine;
+* ``live``        raw messages -> de-duplicated keyed log, serving table,
+  density clusters and snapshot after every batch;
+* ``changelog``   keyed changelog -> serving table with tombstones.
 """
 
 from __future__ import annotations
@@ -43,7 +51,18 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out", required=True, help="where to write the result")
     run.add_argument("--format", default="parquet")
     run.add_argument("--master", default=None, help="Spark master, e.g. local[*]; default from spark-submit")
+    serve = sub.add_parser("serve", help="start a streaming service")
+    serve.add_argument("service", choices=["ping-files", "live", "changelog"])
+    serve.add_argument("--landing", required=True, help="folder where input files land")
+    serve.add_argument("--out", required=True, help="folder for the service's tables and logs")
+    serve.add_argument("--checkpoint", required=True, help="the service's checkpoint folder")
+    serve.add_argument("--tables", help="folder holding bus_state.parquet, the starting serving table")
+    serve.add_argument("--files-per-batch", type=int, default=1)
+    serve.add_argument("--once", action="store_true", help="process what has landed, then stop")
+    serve.add_argument("--master", default=None)
     args = parser.parse_args(argv)
+    if args.command == "serve":
+        return _serve(args, parser)
 
     jobs = batch_jobs()
     if args.command == "list":
@@ -61,5 +80,34 @@ def main(argv: list[str] | None = None) -> int:
     return 0
 
 
+def _serve(args, parser) -> int:
+    from fleetpulse.operators import clusters, serving
+    from fleetpulse.session import build_session
+    from fleetpulse.sources import tables
+    from fleetpulse.streaming import services, sources
+
+    spark = build_session(args.master, app_name=f"fleetpulse-{args.service}")
+    trigger = services.AVAILABLE_NOW if args.once else services.EVERY_FIVE_SECONDS
+    if args.service in ("live", "changelog") and not args.tables:
+        parser.error("--tables is needed for the starting serving table")
+    if args.service == "ping-files":
+        stream = sources.ping_file_stream(spark, args.landing, args.files_per_batch)
+        query = services.start(stream, services.csv_ingest_batches(args.out), args.checkpoint, trigger)
+    elif args.service == "live":
+        outputs = {
+            "clusters": lambda table: clusters.density_clusters(serving.position_feed(table)),
+            "snapshot": lambda table: serving.position_snapshot(serving.position_feed(table)),
+        }
+        handler = services.message_serving_batches(args.out, tables.bus_state(spark, args.tables), outputs)
+        stream = sources.message_stream(spark, args.landing, args.files_per_batch)
+        query = services.message_service(stream, handler, args.out, args.checkpoint, trigger)
+    else:
+        handler = services.changelog_serving_batches(args.out, tables.bus_state(spark, args.tables))
+        stream = sources.changelog_stream(spark, args.landing, args.files_per_batch)
+        query = services.start(stream, handler, args.checkpoint, trigger)
+    services.run_to_end(query)
+    return 0
+
+
 if __name__ == "__main__":
     sys.exit(main())
