@@ -42,6 +42,7 @@ def batch_jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the arguments and run the chosen command; returns the exit status."""
     parser = argparse.ArgumentParser(prog="fleetpulse", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the batch jobs")

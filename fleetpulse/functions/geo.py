@@ -33,6 +33,7 @@ def world_px(zoom: Column) -> Column:
 
 
 def pixel_x(lon: Column, zoom: Column) -> Column:
+    """Web Mercator pixel column of a longitude at ``zoom``."""
     return (lon + F.lit(180.0)) / F.lit(360.0) * world_px(zoom)
 
 
@@ -46,14 +47,17 @@ def pixel_y(lat: Column, zoom: Column) -> Column:
 
 
 def lon_of_pixel(x: Column, zoom: Column) -> Column:
+    """Longitude of a pixel column at ``zoom`` (no wrap at 180 degrees)."""
     return x / world_px(zoom) * F.lit(360.0) - F.lit(180.0)
 
 
 def lat_of_pixel(y: Column, zoom: Column) -> Column:
+    """Latitude of a pixel row at ``zoom``, the inverse of ``pixel_y``."""
     return F.degrees(F.atan(F.sinh(F.lit(math.pi) * (F.lit(1.0) - F.lit(2.0) * y / world_px(zoom)))))
 
 
 def cell_of(pixel: Column) -> Column:
+    """Grid cell number of a pixel coordinate (cells of ``CELL_PX`` pixels)."""
     return F.floor(pixel / F.lit(float(CELL_PX))).cast("bigint")
 
 
@@ -88,6 +92,7 @@ def centroid_sums(lat: str = "lat", lon: str = "long") -> list[Column]:
 
 
 def centroid(count: Column, lat_e6: Column, lon_e6: Column) -> list[Column]:
+    """Cluster centroid ``lat``, ``lon`` from the integer micro-degree sums and the count."""
     return [
         (lat_e6 / count / F.lit(1e6)).alias("lat"),
         (lon_e6 / count / F.lit(1e6)).alias("lon"),
@@ -105,6 +110,7 @@ def tier(count: Column) -> Column:
 
 
 def usable_centre(lat: Column, lng: Column, zoom: Column) -> Column:
+    """True for a map centre and zoom that can be drawn: non-null, on the square map, zoom 0 to 20."""
     return (
         lat.isNotNull()
         & lng.isNotNull()

@@ -89,6 +89,7 @@ def visible_positions(positions: DataFrame, bounds: DataFrame) -> DataFrame:
 
 
 def viewport_positions(positions: DataFrame, views: DataFrame) -> DataFrame:
+    """``view_id, busID, long, lat`` for every usable view and visible bus."""
     return visible_positions(positions, viewport_bounds(views)).select("view_id", "busID", "long", "lat")
 
 

@@ -157,6 +157,7 @@ WITH parsed AS (
 
 
 def placed_sql(zoom_expr: str, source: str = "on_map", extra: str = "") -> str:
+    """SQL projecting positions of ``source`` to pixels at ``zoom_expr``."""
     world = f"(256.0 * pow(2.0, {zoom_expr}))"
     s = "sin(radians(greatest(least(lat, 85.05112878), -85.05112878)))"
     return f"""
@@ -174,6 +175,7 @@ CELLS_SQL = """
 
 
 def clusters_sql(group: str = "") -> str:
+    """SQL grouping the ``cells`` rows into clusters with centroid and tier."""
     return f"""
     SELECT {group} zoom, cell_x, cell_y, count(*) AS bus_count,
            CAST(sum(CAST(round(lat * 1e6) AS BIGINT)) AS BIGINT) / count(*) / 1e6 AS lat,

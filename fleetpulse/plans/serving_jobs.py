@@ -14,6 +14,7 @@ from fleetpulse.sources import tables
 
 
 def synced_table(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The serving table after the changelog sync, and the quarantined records (not written)."""
     return cl.sync_serving_table(tables.bus_state(spark, base_dir), tables.bus_changelog(spark, base_dir))
 
 

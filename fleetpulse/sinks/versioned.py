@@ -25,11 +25,13 @@ def _fs_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system (local, HDFS or object store)."""
     fs, jpath = _fs_path(spark, path)
     return bool(fs.exists(jpath))
 
 
 def version_path(root: str, version: int) -> str:
+    """Folder of ``version`` under the table root."""
     return f"{root.rstrip('/')}/version={int(version):012d}"
 
 
@@ -49,6 +51,7 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
 
 
 def latest_version(spark: SparkSession, root: str) -> int | None:
+    """The highest committed version, or None when the table has none."""
     versions = committed_versions(spark, root)
     return versions[-1] if versions else None
 

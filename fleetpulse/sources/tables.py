@@ -16,10 +16,12 @@ MAP_VIEWS = "map_views"
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Path of table ``name`` under ``base_dir``."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Declare a scan of table ``name``; columns and filters are pushed down by Spark."""
     return spark.read.parquet(table_path(base_dir, name))
 
 

@@ -235,6 +235,7 @@ def rekey_batches(out_root: str, partitions: int = 16) -> Callable[[DataFrame, i
 
 
 def read_keyed_log(spark: SparkSession, out_root: str) -> DataFrame:
+    """The keyed log written by the service at ``out_root``: every committed batch."""
     root = f"{out_root}/keyed-log"
     batches = versioned.committed_versions(spark, root)
     if not batches:
@@ -301,6 +302,7 @@ def event_time_latest_batches(out_root: str, partitions: int = 16) -> Callable[[
 
 
 def read_table(spark: SparkSession, out_root: str, ddl: str = LATEST_DDL) -> DataFrame:
+    """The newest committed version of the service's latest-value table."""
     table = versioned.read_version(spark, f"{out_root}/table", schema=ddl)
     return table if table is not None else spark.createDataFrame([], ddl)
 
@@ -405,6 +407,7 @@ def changelog_serving_batches(
 
 
 def read_serving(spark: SparkSession, out_root: str) -> DataFrame:
+    """The newest committed serving table of the service at ``out_root``."""
     state = versioned.read_version(spark, f"{out_root}/serving", schema=SERVING_STATE_DDL)
     if state is None:
         return spark.createDataFrame([], ",".join(f"{c} string" for c in SERVING_COLUMNS))
@@ -417,6 +420,7 @@ def read_output(spark: SparkSession, out_root: str, name: str) -> DataFrame | No
 
 
 def read_appended(spark: SparkSession, out_root: str, name: str, ddl: str) -> DataFrame:
+    """Every committed batch of an appended output ``name`` of the service."""
     return versioned.read_appended(spark, f"{out_root}/{name}", ddl)
 
 
