@@ -71,3 +71,18 @@ def test_ingest_accounts_for_every_line(spark, base):
     accepted = ingest_jobs.clean_pings(spark, base).count()
     rejected = ingest_jobs.ping_rejects(spark, base).count()
     assert accepted + rejected == body
+
+
+def test_later_as_of_never_removes_a_bus(spark, base):
+    from datetime import datetime, timezone
+
+    times = [datetime(2026, 3, 2, h, tzinfo=timezone.utc) for h in (6, 12, 18)] + [
+        datetime(2026, 3, 3, tzinfo=timezone.utc),
+        datetime(2026, 3, 5, tzinfo=timezone.utc),
+    ]
+    previous = set()
+    for as_of in times:
+        buses = {r.bus_key for r in message_jobs.positions_as_of(spark, base, as_of).collect()}
+        assert previous <= buses
+        previous = buses
+    assert previous == {r.bus_key for r in message_jobs.build_latest_bus_table(spark, base).collect()}
