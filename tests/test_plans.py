@@ -37,3 +37,10 @@ def test_arrival_numbering_never_windows_by_bus_alone(spark, sf0001):
     assert windows
     for line in windows:
         assert "_block" in line
+
+
+def test_clusters_sum_partially_before_the_shuffle(spark, sf0001):
+    for df in [map_jobs.density_clusters(spark, sf0001), map_jobs.cluster_pyramid(spark, sf0001)]:
+        plan = plan_of(df)
+        assert "partial_sum" in plan and "partial_count" in plan
+        assert "SortAggregate" not in plan
