@@ -4,9 +4,9 @@ A passage counts when a window of 50 words appears word for word in a document
 with a smaller id. Hashing every window of every document would move far more
 bytes than the texts have, so windows are found in two steps:
 
-1. *Anchors.* A difference cover holds six offsets modulo 31 such that any two
-   positions have a common shift onto it. Only the 20-word windows at cover
-   positions are hashed, a fifth of all; two equal 50-word windows, wherever
+1. *Anchors.* A difference cover holds five offsets modulo 21 such that any two
+   positions have a common shift onto it. Only the 30-word windows at cover
+   positions are hashed, a quarter of all; two equal 50-word windows, wherever
    they lie in their documents, always share an aligned anchor.
 2. *Extension.* Only around anchors that several documents have are the full
    50-word windows hashed (128 bits) and the smallest document id of each found.
@@ -30,8 +30,8 @@ from fleetpulse.llm.words import SPACED, Words, find_words, per_text, scrambled,
 from fleetpulse.llm.words import powers, window_starts, word_hashes
 
 WINDOW = 50
-PERIOD = 31
-COVER = (0, 1, 3, 8, 12, 18)
+PERIOD = 21
+COVER = (0, 1, 4, 14, 16)
 ANCHOR = WINDOW - PERIOD + 1
 
 _ROLL = 0xA0761D6478BD642F
@@ -119,7 +119,7 @@ def _extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts = _near_anchors(batch.column("marks"), own, words)
         keys = [_windows(word_hashes(words, SPACED, seed), starts, WINDOW) for seed in (1, 2)]
         text = words.text_of()[starts]
-        docs = batch.column("doc_id").to_numpy(zero_copy_only=False)[text]
+        docs = batch.column("doc_id").fill_null(0).to_numpy(zero_copy_only=False)[text]
         order, lowest, _ = _settle(keys, docs)
         ask = order[lowest]
         known = np.sort(order[~lowest])
@@ -184,9 +184,9 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     A null text has no words. Rows without an id are kept whole and remove
     nothing elsewhere. Of rows that share an id none is earlier than the other.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    numbered = docs.where(F.col("doc_id").isNotNull())
-    anchors = numbered.mapInArrow(_anchors, "key long, doc_id long, mark long, settled boolean")
+    # Both joins below read the texts from one shuffle, as long as their plans are alike.
+    docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    anchors = docs.where("doc_id is not null").mapInArrow(_anchors, "key long, doc_id long, mark long, settled boolean")
     same = Window.partitionBy("key")
     shared = (
         anchors.withColumn("several", F.min("doc_id").over(same) < F.max("doc_id").over(same))
@@ -194,7 +194,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.collect_list("mark").alias("marks"))
     )
-    windows = numbered.join(shared, "doc_id").mapInArrow(
+    windows = docs.join(shared, "doc_id", "left").mapInArrow(
         _extended, "key long, key2 long, doc_id long, mark long, windows long, settled boolean"
     )
     repeats = (
@@ -203,7 +203,6 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("mark", "windows")).alias("repeats"))
     )
-    without_id = docs.where(F.col("doc_id").isNull()).withColumn("repeats", F.lit(None).cast("array<struct<mark:bigint,windows:bigint>>"))
-    return numbered.join(repeats, "doc_id", "left").unionByName(without_id).mapInArrow(
+    return docs.join(repeats, "doc_id", "left").mapInArrow(
         _without, "doc_id long, kept_text string, n_words long, n_removed long"
     )
