@@ -36,7 +36,7 @@ NOTICES = {
     "proprietary": ["All rights reserved", "may not be reproduced or distributed without prior written permission"],
 }
 NONE = "none"
-SAMPLE_PARAGRAPHS = 5000
+SAMPLE_PARAGRAPHS = 2000
 LEAST_PROBABILITY = 0.5
 LEAST_COMMON = 0.7
 
@@ -77,7 +77,7 @@ def train_licence_model(docs: DataFrame, sample_paragraphs: int = SAMPLE_PARAGRA
     rng = random.Random(1)
     examples = [(line, 0) for line in ordinary + ["the license of a driver", "public notice", "rights and duties", "a free copy of the book"] * 5]
     for family, own in enumerate(NOTICES.values(), 1):
-        examples += [(_varied(rng.choice(own), ordinary, rng), family) for _ in range(150)]
+        examples += [(_varied(rng.choice(own), ordinary, rng), family) for _ in range(100)]
     rng.shuffle(examples)
     examples = [(line, family) for line, family in examples if line.strip()]
     _, parts = _paragraphs(pa.array([line.replace("\n", " ") for line, _ in examples]))

@@ -62,13 +62,15 @@ def train(texts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, bucket
     aside = np.arange(len(labels)) % 5 == 4 if len(labels) >= 50 else np.zeros(len(labels), bool)
     rows = np.repeat(np.arange(len(texts)), [len(cells) for cells, _ in texts])
     shares = np.concatenate([share for _, share in texts]).astype(np.float64)
+    sizes = np.array([len(cells) for cells, _ in texts])
+    first, filled = np.append(0, np.cumsum(sizes))[:-1], (sizes > 0)[:, None]
     used, cells = np.unique(np.concatenate([own for own, _ in texts]), return_inverse=True)
     truth = np.eye(classes)[labels]
     weight = np.where(aside, 0, (1 / classes / np.maximum(truth[~aside].sum(axis=0), 1))[labels])[:, None]
     weights, bias = np.zeros((len(used), classes)), np.zeros(classes)
 
     def scores() -> np.ndarray:
-        return np.stack([np.bincount(rows, shares * weights[cells, c], len(labels)) for c in range(classes)], axis=1)
+        return np.add.reduceat(np.append(weights[cells] * shares[:, None], np.zeros((1, classes)), axis=0), first, axis=0) * filled
 
     moment, spread = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, steps + 1):

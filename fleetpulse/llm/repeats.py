@@ -11,6 +11,9 @@ bytes than the texts have, so windows are found in two steps:
 2. *Extension.* Only around anchors that several documents have are the full
    50-word windows hashed (128 bits) and the smallest document id of each found.
 
+A document that repeats an earlier one word for word is known by one hash of
+all its words and takes no part in the second step.
+
 A passage that very many documents share is settled inside each slice of the
 corpus first; a slice sends it on once, for its smallest document.
 """
@@ -23,6 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,6 +38,8 @@ PERIOD = 21
 COVER = (0, 1, 4, 14, 16)
 ANCHOR = WINDOW - PERIOD + 1
 
+# The place that stands for a whole document that repeats an earlier one.
+_WHOLE = 0xFFFFFFFF
 _ROLL = 0xA0761D6478BD642F
 
 
@@ -81,34 +87,44 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = starts - words.first[text]
         chosen = np.isin(np.arange(PERIOD), COVER)[place % PERIOD] & (words.counts[text] >= WINDOW)
         starts, text, place = starts[chosen], text[chosen], place[chosen]
-        key = _windows(word_hashes(words, SPACED), starts, ANCHOR)
-        docs = batch.column("doc_id").to_numpy(zero_copy_only=False)[text]
-        marks = _text_marks(words, offsets)[text] | place
-        order, lowest, shared = _settle([key], docs)
-        key, docs, marks = key[order], docs[order], marks[order]
+        hashes = word_hashes(words, SPACED)
+        ids, own = batch.column("doc_id").to_numpy(zero_copy_only=False), _text_marks(words, offsets)
+        key, marks = _windows(hashes, starts, ANCHOR), own[text] | place
+        order, lowest, shared = _settle([key], ids[text])
+        key, docs, marks = key[order], ids[text][order], marks[order]
+        long = np.flatnonzero(words.counts >= WINDOW)
+        whole = np.array([xxhash.xxh3_128_intdigest(hashes[words.first[k] : words.first[k + 1]].tobytes()) for k in long.tolist()], object)
+        whole_key, check = (whole >> 65).astype(np.int64), (whole & 0x7FFFFFFF).astype(np.int32) | 1
+        order, first, _ = _settle([check, whole_key], ids[long])
+        ask, known = order[first], order[~first]
+        parts = [
+            (key[lowest], 0, docs[lowest], marks[lowest], False),
+            (_spread(marks[shared]), 0, docs[shared], marks[shared], True),
+            (whole_key[ask], check[ask], ids[long[ask]], own[long[ask]] | _WHOLE, False),
+            (_spread(own[long[known]]), 0, ids[long[known]], own[long[known]] | _WHOLE, True),
+        ]
+        columns = zip(*(np.broadcast_arrays(*part) for part in parts))
         yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(np.concatenate([key[lowest], _spread(marks[shared])])),
-                pa.array(np.concatenate([docs[lowest], docs[shared]])),
-                pa.array(np.concatenate([marks[lowest], marks[shared]])),
-                pa.array(np.repeat([False, True], [lowest.sum(), shared.sum()])),
-            ],
-            names=["key", "doc_id", "mark", "settled"],
+            [pa.array(np.concatenate(column), kind) for column, kind in zip(columns, [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.bool_()])],
+            names=["key", "check", "doc_id", "mark", "settled"],
         )
 
 
-def _near_anchors(marks: pa.Array, own: np.ndarray, words: Words) -> np.ndarray:
-    """Words at which a 50-word window around one of the shared anchors begins."""
+def _near_anchors(marks: pa.Array, own: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Words at which a 50-word window around one of the shared anchors begins, and the texts that repeat others as a whole."""
     rows = np.repeat(np.arange(len(marks)), pc.fill_null(pc.list_value_length(marks), 0))
     flat = marks.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
     mine = (flat >> 32) == (own[rows] >> 32)
-    rows, place = rows[mine], flat[mine] & 0xFFFFFFFF
+    rows, place = rows[mine], flat[mine] & _WHOLE
+    whole = np.unique(rows[place == _WHOLE])
+    other = ~np.isin(rows, whole)
+    rows, place = rows[other], place[other]
     begin = words.first[rows] + np.maximum(place - (WINDOW - ANCHOR), 0)
     end = words.first[rows] + np.minimum(place, words.counts[rows] - WINDOW) + 1
     covered = np.zeros(len(words.starts) + 1, np.int64)
     np.add.at(covered, begin, 1)
     np.add.at(covered, end, -1)
-    return np.flatnonzero(np.cumsum(covered)[:-1] > 0)
+    return np.flatnonzero(np.cumsum(covered)[:-1] > 0), whole
 
 
 def _extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,10 +132,11 @@ def _extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         data, offsets = text_bytes(batch.column("text"))
         words = find_words(data, offsets, SPACED)
         own = _text_marks(words, offsets)
-        starts = _near_anchors(batch.column("marks"), own, words)
+        starts, whole = _near_anchors(batch.column("marks"), own, words)
         keys = [_windows(word_hashes(words, SPACED, seed), starts, WINDOW) for seed in (1, 2)]
         text = words.text_of()[starts]
-        docs = batch.column("doc_id").fill_null(0).to_numpy(zero_copy_only=False)[text]
+        ids = batch.column("doc_id").fill_null(0).to_numpy(zero_copy_only=False)
+        docs = ids[text]
         order, lowest, _ = _settle(keys, docs)
         ask = order[lowest]
         known = np.sort(order[~lowest])
@@ -128,16 +145,14 @@ def _extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         run[1:] = np.diff(known_marks) != 1
         heads = np.flatnonzero(run)
         lengths = np.diff(np.append(heads, len(known)))
-        marks = np.concatenate([own[text[ask]] | (starts - words.first[text])[ask], known_marks[heads]])
+        parts = [
+            (keys[0][ask], keys[1][ask], docs[ask], own[text[ask]] | (starts - words.first[text])[ask], 1, False),
+            (_spread(known_marks[heads]), 0, docs[known[heads]], known_marks[heads], lengths, True),
+            (_spread(own[whole]), 0, ids[whole], own[whole], words.counts[whole] - WINDOW + 1, True),
+        ]
+        columns = zip(*(np.broadcast_arrays(*part) for part in parts))
         yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(np.concatenate([keys[0][ask], _spread(known_marks[heads])])),
-                pa.array(np.concatenate([keys[1][ask], np.zeros(len(heads), np.int64)])),
-                pa.array(np.concatenate([docs[ask], docs[known[heads]]])),
-                pa.array(marks),
-                pa.array(np.concatenate([np.ones(len(ask), np.int64), lengths])),
-                pa.array(np.repeat([False, True], [len(ask), len(heads)])),
-            ],
+            [pa.array(np.concatenate(column), kind) for column, kind in zip(columns, [pa.int64()] * 5 + [pa.bool_()])],
             names=["key", "key2", "doc_id", "mark", "windows", "settled"],
         )
 
@@ -152,7 +167,7 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         flat = found.flatten()
         marks, windows = (flat.field(k).to_numpy(zero_copy_only=False).astype(np.int64) for k in (0, 1))
         mine = (marks >> 32) == (own[rows] >> 32)
-        begin = words.first[rows[mine]] + (marks[mine] & 0xFFFFFFFF)
+        begin = words.first[rows[mine]] + (marks[mine] & _WHOLE)
         covered = np.zeros(len(words.starts) + 1, np.int64)
         np.add.at(covered, begin, 1)
         np.add.at(covered, begin + windows[mine] + WINDOW - 1, -1)
@@ -186,11 +201,12 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     # Both joins below read the texts from one shuffle, as long as their plans are alike.
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    anchors = docs.where("doc_id is not null").mapInArrow(_anchors, "key long, doc_id long, mark long, settled boolean")
-    same = Window.partitionBy("key")
+    anchors = docs.where("doc_id is not null").mapInArrow(_anchors, "key long, check int, doc_id long, mark long, settled boolean")
+    same = Window.partitionBy("key", "check")
+    earliest = F.min("doc_id").over(same)
     shared = (
-        anchors.withColumn("several", F.min("doc_id").over(same) < F.max("doc_id").over(same))
-        .where("settled or several")
+        anchors.withColumn("repeated", F.when(F.col("check") == 0, earliest < F.max("doc_id").over(same)).otherwise(earliest < F.col("doc_id")))
+        .where("settled or repeated")
         .groupBy("doc_id")
         .agg(F.collect_list("mark").alias("marks"))
     )
