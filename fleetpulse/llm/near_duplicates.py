@@ -31,7 +31,7 @@ from fleetpulse.session import shared_folder
 SHINGLE = 5
 BANDS, ROWS = 24, 5
 LEAST_PERCENT = 80
-BLOCK = 1000
+BLOCK = 500
 
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 63, (2, BANDS * ROWS, 1), dtype=np.uint64) | np.uint64(1)
 # Six standard errors of the share of equal minima, at a similarity of 0.8.
@@ -81,10 +81,7 @@ def _alike(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
         for batch in (part for whole in batches for part in slices(whole, "text_a")):
             a, b = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(len(batch), -1) for k in ("signature_a", "signature_b"))
             batch = batch.filter(pa.array((a == b).mean(axis=1) >= percent / 100 - _SLACK))
-            linked = []
-            for own, other in zip(shingle_sets(batch.column("text_a")), shingle_sets(batch.column("text_b"))):
-                common = len(np.intersect1d(own, other, assume_unique=True))
-                linked.append(100 * common >= percent * (len(own) + len(other) - common))
+            linked = [_linked(own, other, percent) for own, other in zip(shingle_sets(batch.column("text_a")), shingle_sets(batch.column("text_b")))]
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     return check
@@ -96,27 +93,40 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return pairs.join(sides[0], "a").join(sides[1], "b").mapInArrow(_alike(percent), "a long, b long")
 
 
+def _linked(own: np.ndarray, other: np.ndarray, percent: int) -> bool:
+    common = len(np.intersect1d(own, other, assume_unique=True))
+    return 100 * common >= percent * (len(own) + len(other) - common)
+
+
 def _across(percent: int) -> Callable[[pa.Table], pa.Table]:
-    """Pairs of one block, or of two, that are in different components and have similar signatures."""
+    """Links between components, among the members of one block of a band or of two.
+
+    A pair is compared only in the first band it shares, and only while its
+    components are still apart, so a block returns fewer links than it has rows.
+    """
 
     def compare(rows: pa.Table) -> pa.Table:
-        ids, component, block = (rows.column(k).to_numpy() for k in ("doc_id", "component", "block"))
+        ids, component, block, low, high, band = (rows.column(k).to_numpy() for k in ("doc_id", "component", "block", "low", "high", "band"))
         signatures = np.frombuffer(b"".join(rows.column("signature").to_pylist()), np.uint8).reshape(len(ids), -1)
-        one_block = block.min() == block.max() and rows.column("low")[0] == rows.column("high")[0]
-        found = []
+        bands = rows.column("bands").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+        sets = list(shingle_sets(rows.column("text").combine_chunks()))
+        joined = component.copy()
+        links = []
         for k in range(len(ids)):
-            other = (component > component[k]) & (one_block | (block != block[k]))
-            at = np.flatnonzero(other)
+            at = np.flatnonzero((component > component[k]) & ((low[0] == high[0]) | (block != block[k])))
             at = at[(signatures[at] == signatures[k]).mean(axis=1) >= percent / 100 - _SLACK]
-            found.append(np.stack([np.minimum(ids[at], ids[k]), np.maximum(ids[at], ids[k])]))
-        a, b = np.concatenate(found, axis=1)
-        return pa.table({"a": a, "b": b})
+            at = at[bands[k][(bands[at] == bands[k]).argmax(axis=1)] == band[0]]
+            for other in at.tolist():
+                if joined[other] != joined[k] and _linked(sets[k], sets[other], percent):
+                    joined[joined == joined[other]] = joined[k]
+                    links.append((ids[k], ids[other]))
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
     return compare
 
 
-def _left_over(members: DataFrame, components: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
-    """Candidate pairs of bands that were not fully compared and still span several components."""
+def _left_over(members: DataFrame, components: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links inside bands that were not fully compared and still span several components."""
     placed = members.join(components, members.doc_id == components.node, "left").select(
         "band", "doc_id", F.coalesce("component", "doc_id").alias("component")
     )
@@ -125,7 +135,7 @@ def _left_over(members: DataFrame, components: DataFrame, signed: DataFrame, per
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     dealt = placed.join(open_bands, "band").withColumn("block", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     dealt = dealt.select("band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "component", "doc_id")
-    return dealt.join(signed.select("doc_id", "signature"), "doc_id").groupBy("band", "low", "high").applyInArrow(_across(percent), "a long, b long").distinct()
+    return dealt.join(texts, "doc_id").groupBy("band", "low", "high").applyInArrow(_across(percent), "a long, b long")
 
 
 def group_near_duplicates(docs: DataFrame, least_percent: int = LEAST_PERCENT) -> DataFrame:
@@ -153,13 +163,13 @@ def group_near_duplicates(docs: DataFrame, least_percent: int = LEAST_PERCENT) -
     bands = distinct.select("doc_id", F.explode("bands").alias("band"))
     crowded = bands.groupBy("band").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     members = bands.join(crowded, "band").checkpoint()
-    candidates = distinct.join(members.select("doc_id").distinct(), "doc_id").select("doc_id", "signature", "shingle_set")
+    candidates = distinct.join(members.select("doc_id").distinct(), "doc_id").select("doc_id", "signature", "bands")
     texts = docs.join(candidates, "doc_id").checkpoint()
     pairs = members.select(F.explode(F.array("low", "high")).alias("a"), F.col("doc_id").alias("b")).where("a != b")
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     links = _confirmed(pairs, texts, least_percent).checkpoint()
     components = connected_components(links)
-    more = _confirmed(_left_over(members, components, texts, least_percent), texts, least_percent)
+    more = _left_over(members, components, texts, least_percent)
     components = connected_components(links.union(more).union(copies))
     return signed.join(components, signed.doc_id == components.node, "left").select(
         "doc_id",

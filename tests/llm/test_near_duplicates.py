@@ -54,7 +54,7 @@ def invented_rows():
     return list(zip(ids, rows))
 
 
-@pytest.mark.parametrize("block", [1000, 4])
+@pytest.mark.parametrize("block", [500, 4])
 def test_same_as_comparing_all_pairs(spark, monkeypatch, block):
     monkeypatch.setattr(near_duplicates, "BLOCK", block)
     rows = invented_rows()
@@ -78,4 +78,4 @@ def test_components_of_chains_and_stars(spark):
     links += [(5, 5), (160, 159)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     nodes = {n for a, b in links if a != b for n in (a, b)}
-    assert got == {n: low for n, low in smallest_reachable(nodes, links).items() if n != low}
+    assert got == {n: low for n, low in smallest_reachable(nodes, [(a, b) for a, b in links if a != b]).items() if n != low}
