@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetpulse.session import shared_folder
+
 DEPTH = 8
 LEAST_DOCUMENTS = 10
 LEAST_DISTINCT = 0.5
@@ -41,9 +43,10 @@ def drop_recurring_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS
     documents that have it. Lines without tokens stay. A text may end up empty;
     null texts stay null. A missing or repeated id does no harm.
     """
+    shared_folder(docs.sparkSession)
     lines = F.split("text", "\n")
     parsed = docs.where("text is not null").select("doc_id", F.transform(lines, lambda line: F.struct(F.length(line).alias("size"), template(line).alias("leaf"))).alias("lines"))
-    parsed = parsed.select("doc_id", F.array_max("lines")["leaf"].alias("longest"), F.explode(F.array_distinct("lines.leaf")).alias("leaf")).where("leaf is not null")
+    parsed = parsed.select("doc_id", F.array_max("lines")["leaf"].alias("longest"), F.explode(F.array_distinct("lines.leaf")).alias("leaf")).where("leaf is not null").checkpoint()
     counts = parsed.groupBy("leaf", "longest").agg(F.count("*").alias("n")).groupBy("leaf").agg(F.count("*").alias("distinct"), F.sum("n").alias("n"))
     recurring = counts.where((F.col("distinct") >= least_documents) & (F.col("distinct") >= least_distinct * F.col("n"))).select("leaf")
     found = parsed.join(recurring, "leaf").groupBy(F.col("doc_id").alias("found_in")).agg(F.collect_set("leaf").alias("leaves"))
