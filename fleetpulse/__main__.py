@@ -11,8 +11,10 @@ it exists. Services run until stopped (``--once`` processes what has landed
 and exits):
 
 * ``ping-files``  raw CSV ping files -> typed pings and quarantine;
+* ``publish``     raw CSV ping files -> JSON messages in the message log;
 * ``live``        raw messages -> de-duplicated keyed log, serving table,
-  density clusters and snapshot after every batch;
+  density clusters and snapshot after every batch; the snapshot is also
+  written every 5 seconds, changed or not, under ``<out>/feed``;
 * ``changelog``   keyed changelog -> serving table with tombstones.
 """
 
@@ -53,7 +55,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--format", default="parquet")
     run.add_argument("--master", default=None, help="Spark master, e.g. local[*]; default from spark-submit")
     serve = sub.add_parser("serve", help="start a streaming service")
-    serve.add_argument("service", choices=["ping-files", "live", "changelog"])
+    serve.add_argument("service", choices=["ping-files", "publish", "live", "changelog"])
     serve.add_argument("--landing", required=True, help="folder where input files land")
     serve.add_argument("--out", required=True, help="folder for the service's tables and logs")
     serve.add_argument("--checkpoint", required=True, help="the service's checkpoint folder")
@@ -94,6 +96,9 @@ def _serve(args, parser) -> int:
     if args.service == "ping-files":
         stream = sources.ping_file_stream(spark, args.landing, args.files_per_batch)
         query = services.start(stream, services.csv_ingest_batches(args.out), args.checkpoint, trigger)
+    elif args.service == "publish":
+        stream = sources.ping_file_stream(spark, args.landing, args.files_per_batch)
+        query = services.start(stream, services.csv_publish_batches(args.out), args.checkpoint, trigger)
     elif args.service == "live":
         outputs = {
             "clusters": lambda table: clusters.density_clusters(serving.position_feed(table)),
@@ -101,7 +106,10 @@ def _serve(args, parser) -> int:
         }
         handler = services.message_serving_batches(args.out, tables.bus_state(spark, args.tables), outputs)
         stream = sources.message_stream(spark, args.landing, args.files_per_batch)
-        query = services.message_service(stream, handler, args.out, args.checkpoint, trigger)
+        query = services.message_service(stream, handler, args.checkpoint, trigger)
+        if not args.once:
+            snapshot = {"snapshot": outputs["snapshot"]}
+            services.refresh_ticker(spark, f"{args.out}/serving", snapshot, f"{args.out}/feed", f"{args.checkpoint}-feed")
     else:
         handler = services.changelog_serving_batches(args.out, tables.bus_state(spark, args.tables))
         stream = sources.changelog_stream(spark, args.landing, args.files_per_batch)

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 # The time a ping was received: yyyy/M/d H:mm, with 1-2 digit month, day and
 # hour and a 2-digit minute.
-RECEIVED_TIME_PATTERN = r"^(\d{4})/(\d{1,2})/(\d{1,2}) (\d{1,2}):(\d{2})$"
+RECEIVED_TIME_PATTERN = r"^(\d{4})/(\d{1,2})/(\d{1,2}) (\d{1,2}):(\d{2})\z"
 
 # An ISO minute as written in message payloads: yyyy-MM-ddTHH:mm.
-ISO_MINUTE_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2})$"
+ISO_MINUTE_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2})\z"
 
 
 def split_fields(line: Column) -> Column:
@@ -72,7 +72,7 @@ def _pattern_time(text: Column, pattern: str, separators: str) -> Column:
     parts = F.split(text, separators, -1)
     return F.when(
         text.rlike(pattern),
-        F.try_make_timestamp_ntz(*[F.get(parts, i).cast("int") for i in range(5)], F.lit(0)),
+        F.try_make_timestamp_ntz(*[F.get(parts, i).try_cast("int") for i in range(5)], F.lit(0)),
     )
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from fleetpulse.functions.fields import iso_minute_text, iso_minute_time
 from fleetpulse.schemas import REQUIRED_PAYLOAD_KEYS, WIRE_FIELDS
 
-_STRICT_JSON = {"allowSingleQuotes": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Typed view of a payload. busID is read as text so that a number keeps its
 # JSON text (7 gives "7").

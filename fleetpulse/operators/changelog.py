@@ -89,28 +89,19 @@ def serving_rows(changelog: DataFrame) -> DataFrame:
     return classified.filter(F.col("kind") == "update").select("topic_offset", *SERVING_COLUMNS)
 
 
-def changelog_rejects(changelog: DataFrame) -> DataFrame:
-    """``topic_offset, raw, reason`` of every record whose payload cannot be applied."""
-    classified = classify_records(distinct_records(changelog))
-    return classified.filter(F.col("kind") == "reject").select(
-        "topic_offset", F.col("value").alias("raw"), "reason"
-    )
-
-
 def applicable_records(classified: DataFrame) -> DataFrame:
-    """Per bus, its last applicable record: ``busid, topic_offset, is_delete`` and the row."""
-    updates = classified.filter(F.col("kind") == "update").select(
-        "busid", "topic_offset", F.lit(False).alias("is_delete"), *SERVING_VALUE_COLUMNS
-    )
-    deletes = classified.filter(F.col("kind") == "tombstone").select(
-        F.col("bus_key").alias("busid"),
+    """Per bus, its last applicable record: ``busid, topic_offset, is_delete`` and the row.
+
+    Copies of a record are identical, so they need not be removed first.
+    """
+    is_delete = F.col("kind") == "tombstone"
+    changes = classified.filter(F.col("kind").isin("update", "tombstone")).select(
+        F.when(is_delete, F.col("bus_key")).otherwise(F.col("busid")).alias("busid"),
         "topic_offset",
-        F.lit(True).alias("is_delete"),
-        *[F.lit(None).cast("string").alias(c) for c in SERVING_VALUE_COLUMNS],
-    )
-    return latest_by(
-        updates.unionByName(deletes), "busid", ["topic_offset"], ["is_delete", *SERVING_VALUE_COLUMNS]
+        is_delete.alias("is_delete"),
+        *[F.when(~is_delete, F.col(c)).alias(c) for c in SERVING_VALUE_COLUMNS],
     )
+    return latest_by(changes, "busid", ["topic_offset"], ["is_delete", *SERVING_VALUE_COLUMNS])
 
 
 def apply_changes(state: DataFrame, last: DataFrame) -> DataFrame:
@@ -122,9 +113,8 @@ def apply_changes(state: DataFrame, last: DataFrame) -> DataFrame:
 
 def sync_serving_table(state: DataFrame, changelog: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The serving table after applying the changelog, and the quarantined records."""
-    classified = classify_records(distinct_records(changelog))
-    table = apply_changes(state, applicable_records(classified))
-    rejects = classified.filter(F.col("kind") == "reject").select(
+    table = apply_changes(state, applicable_records(classify_records(changelog)))
+    rejects = classify_records(distinct_records(changelog)).filter(F.col("kind") == "reject").select(
         "topic_offset", F.col("value").alias("raw"), "reason"
     )
     return table, rejects
@@ -132,7 +122,7 @@ def sync_serving_table(state: DataFrame, changelog: DataFrame) -> tuple[DataFram
 
 def changelog_deletes(state: DataFrame, changelog: DataFrame) -> DataFrame:
     """Buses whose last applicable record is a tombstone, and whether the table had them."""
-    last = applicable_records(classify_records(distinct_records(changelog)))
+    last = applicable_records(classify_records(changelog))
     present = state.select("busid").withColumn("was_present", F.lit(True))
     return (
         last.filter(F.col("is_delete"))
@@ -179,7 +169,7 @@ def key_mismatches(changelog: DataFrame) -> DataFrame:
 
 def rebuild_latest(changelog: DataFrame) -> DataFrame:
     """Replay the keyed log: the last record of every key, minus keys whose last record is a tombstone."""
-    records = distinct_records(changelog).filter(F.col("bus_key").isNotNull())
+    records = changelog.filter(F.col("bus_key").isNotNull())
     last = latest_by(records, "bus_key", ["topic_offset"], ["value"])
     return last.filter(F.col("value").isNotNull()).select("bus_key", "topic_offset", "value")
 

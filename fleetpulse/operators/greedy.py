@@ -36,10 +36,9 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions import geo
 from fleetpulse.operators.clusters import place
+from fleetpulse.session import shared_folder
 
 NEIGHBOURS = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
-# Largest per-round cell table sent to every task instead of shuffled.
-MAX_BROADCAST_ROWS = 2_000_000
 
 
 def _around(df: DataFrame, x: str, y: str, offsets=NEIGHBOURS) -> DataFrame:
@@ -61,6 +60,7 @@ def _cut(df: DataFrame) -> DataFrame:
 def greedy_clusters(positions: DataFrame, zoom: int = geo.DEFAULT_ZOOM, box: float = geo.CELL_PX) -> DataFrame:
     """``first_bus, bus_count, lat, lon, tier`` per greedy cluster of the positions."""
     spark = positions.sparkSession
+    shared_folder(spark)
     placed = place(positions, zoom).select("busID", "long", "lat", "px", "py")
     markers = placed.select(
         "busID",
@@ -77,16 +77,10 @@ def greedy_clusters(positions: DataFrame, zoom: int = geo.DEFAULT_ZOOM, box: flo
     cells = spark.createDataFrame([], "gx bigint, gy bigint, c_bus string, c_px double, c_py double")
     total_cells = markers.select("gx", "gy").distinct().count()
 
-    # Per-round cell tables hold at most one row per occupied cell (nine per
-    # centre once spread to neighbours). Broadcast them only when that count,
-    # known exactly here, is small; otherwise the joins shuffle as usual.
-    def small(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if total_cells * 9 <= MAX_BROADCAST_ROWS else df
-
     decided_count = 0
     while decided_count < total_cells:
         centres = cells.filter(F.col("c_bus").isNotNull())
-        open_markers = markers.join(small(cells.select("gx", "gy")), ["gx", "gy"], "left_anti")
+        open_markers = markers.join(cells.select("gx", "gy"), ["gx", "gy"], "left_anti")
         near = _around(centres, "gx", "gy").select(
             F.col("_nx").alias("_ngx"), F.col("_ny").alias("_ngy"), "c_bus", "c_px", "c_py"
         )
@@ -96,7 +90,7 @@ def greedy_clusters(positions: DataFrame, zoom: int = geo.DEFAULT_ZOOM, box: flo
             & (F.col("c_bus") < F.col("busID"))
             & within
         )
-        unblocked = open_markers.join(small(near), blocking, "left_anti")
+        unblocked = open_markers.join(near, blocking, "left_anti")
         candidates = unblocked.groupBy("gx", "gy").agg(F.min(F.struct("busID", "px", "py")).alias("_c")).select(
             "gx", "gy", F.col("_c.busID").alias("cand"), F.col("_c.px").alias("cand_px"), F.col("_c.py").alias("cand_py")
         )

@@ -36,17 +36,6 @@ def latest_by(df: DataFrame, keys: list[str] | str, order: list[str] | str, valu
     )
 
 
-def first_by(df: DataFrame, keys: list[str] | str, order: list[str] | str, values: list[str]) -> DataFrame:
-    """One row per key: its least row by ``order`` (see ``latest_by``)."""
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    order = [order] if isinstance(order, str) else list(order)
-    carried = [c for c in values if c not in order and c not in keys]
-    packed = F.struct(*[F.col(c) for c in order + carried])
-    return df.groupBy(*keys).agg(F.min(packed).alias("_first")).select(
-        *keys, *[F.col(f"_first.{c}").alias(c) for c in order + carried]
-    )
-
-
 DEFAULT_BLOCK_WIDTH = 1 << 20
 
 

@@ -7,7 +7,8 @@ version that has the marker, so they never see a half-written table. Writing
 a version that already has its marker is skipped, which makes a repeated
 micro-batch (same batch id, same version) leave the table unchanged.
 
-Old versions are kept; trimming them is left to the table's owner.
+Old versions stay, unless the writer names how many to keep; it then removes
+older ones that it wrote itself since it started.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 _MARKER = "_SUCCESS"
+# Versions of each table that this process has written and not removed.
+_written: dict[str, list[int]] = {}
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -50,19 +53,39 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(versions)
 
 
-def latest_version(spark: SparkSession, root: str) -> int | None:
-    """The highest committed version, or None when the table has none."""
-    versions = committed_versions(spark, root)
-    return versions[-1] if versions else None
+def latest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
+    """The highest committed version (below ``before``), or None when there is none.
+
+    One listing, then markers from the newest folder down to the first hit, so
+    the cost does not grow with the number of versions ever written.
+    """
+    fs, jroot = _fs_path(spark, root)
+    if not fs.exists(jroot):
+        return None
+    names = (status.getPath().getName() for status in fs.listStatus(jroot))
+    for version in sorted((int(name.split("=", 1)[1]) for name in names if name.startswith("version=")), reverse=True):
+        if (before is None or version < before) and path_exists(spark, f"{version_path(root, version)}/{_MARKER}"):
+            return version
+    return None
 
 
-def write_version(df: DataFrame, root: str, version: int) -> bool:
-    """Write ``df`` as ``version`` of the table; False if that version was already committed."""
+def write_version(df: DataFrame, root: str, version: int, keep: int | None = None) -> bool:
+    """Write ``df`` as ``version`` of the table; False if that version was already committed.
+
+    With ``keep``, versions written earlier by this process are removed once as
+    many newer ones exist.
+    """
     spark = df.sparkSession
     target = version_path(root, version)
     if path_exists(spark, f"{target}/{_MARKER}"):
         return False
     df.write.mode("overwrite").parquet(target)
+    if keep is not None:
+        own = _written.setdefault(root, [])
+        own.append(version)
+        while len(own) > keep:
+            fs, old = _fs_path(spark, version_path(root, own.pop(0)))
+            fs.delete(old, True)
     return True
 
 

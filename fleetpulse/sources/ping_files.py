@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 def read_ping_files(spark: SparkSession, path: str, first_line_id: int = 0) -> DataFrame:
     """``line_id, source_file, line_no, line`` for every line of the CSV files under ``path``.
 
-    ``line_id`` counts lines in (file name, line number) order from ``first_line_id``.
+    ``source_file`` is the file's full path, so equal names in two folders stay apart.
+    ``line_id`` counts lines in (path, line number) order from ``first_line_id``.
     """
     raw = spark.read.option("lineSep", "\n").text(path)
     return number_lines(raw, first_line_id)
@@ -41,7 +42,7 @@ def number_lines(raw: DataFrame, first_line_id: int = 0) -> DataFrame:
     if "_file_name" in raw.columns:
         name, split = F.col("_file_name"), F.col("_file_block_start")
     else:
-        name, split = F.col("_metadata.file_name"), F.col("_metadata.file_block_start")
+        name, split = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
     rows = raw.select(
         F.col("value").alias("line"),
         name.alias("source_file"),

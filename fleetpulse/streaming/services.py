@@ -41,6 +41,8 @@ from fleetpulse.streaming import dedupe
 
 AVAILABLE_NOW = {"availableNow": True}
 EVERY_FIVE_SECONDS = {"processingTime": "5 seconds"}
+# Versions of a live table that stay readable; a running service removes its older ones.
+KEPT_VERSIONS = 20
 
 KEYED_LOG_DDL = "seq bigint, bus_key string, value string"
 LATEST_DDL = "bus_key string, seq bigint, value string"
@@ -111,22 +113,30 @@ def ingest_batches(out_root: str) -> Callable[[DataFrame, int], None]:
 BATCH_LINE_ID_SHIFT = 40
 
 
-def csv_ingest_batches(out_root: str) -> Callable[[DataFrame, int], None]:
-    """Ingest raw CSV ping files from ``sources.ping_file_stream``: number, type, quarantine.
+def csv_batches(handle_lines: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """Number the lines of raw CSV ping files from ``sources.ping_file_stream`` for a line handler.
 
     A stream has no global line count, so ``line_id`` is the batch id shifted
     left by ``BATCH_LINE_ID_SHIFT`` bits plus the line's position in the batch;
     it grows with arrival order across batches and is stable on a repeat.
     """
-    typed = ingest_batches(out_root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = number_lines(batch, first_line_id=batch_id << BATCH_LINE_ID_SHIFT)
-        typed(lines, batch_id)
+        handle_lines(number_lines(batch, first_line_id=batch_id << BATCH_LINE_ID_SHIFT), batch_id)
 
     return handle
 
 
+def csv_ingest_batches(out_root: str) -> Callable[[DataFrame, int], None]:
+    """Ingest raw CSV ping files: number, type, quarantine."""
+    return csv_batches(ingest_batches(out_root))
+
+
+def csv_publish_batches(out_root: str) -> Callable[[DataFrame, int], None]:
+    """Turn raw CSV ping files into messages in the log at ``out_root/messages``."""
+    return csv_batches(publish_batches(out_root))
+
+
 def publish_batches(out_root: str) -> Callable[[DataFrame, int], None]:
     """JSON messages of the clean pings of each batch, appended to the message log in line_id order."""
 
@@ -140,25 +150,19 @@ def publish_batches(out_root: str) -> Callable[[DataFrame, int], None]:
 # ---------------------------------------------------------------- messages
 
 
-def on_new_messages(
-    handle: Callable[[DataFrame, int], None], out_root: str, skip_empty: bool = True
-) -> Callable[[DataFrame, int], None]:
+def on_new_messages(handle: Callable[[DataFrame, int], None], skip_empty: bool = True) -> Callable[[DataFrame, int], None]:
     """Wrap a message handler: it receives each batch's first deliveries as message rows.
 
     With ``skip_empty`` the rows whose value is null or empty are left out, as
-    a consumer skips them. The high-water mark of the de-duplication is kept
-    under ``out_root/_high_water``.
+    a consumer skips them.
     """
-    mark_root = f"{out_root}/_high_water"
 
     def wrapped(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        mark = dedupe.high_water_before(batch.sparkSession, mark_root, batch_id)
-        rows = dedupe.new_deliveries(batch, mark)
+        rows = dedupe.new_deliveries(batch)
         if skip_empty:
             rows = rows.filter(F.col("value").isNotNull() & (F.col("value") != ""))
         handle(rows, batch_id)
-        dedupe.commit_high_water(batch, batch_id, mark_root, mark)
         batch.unpersist()
 
     return wrapped
@@ -167,7 +171,6 @@ def on_new_messages(
 def message_service(
     messages: DataFrame,
     handle: Callable[[DataFrame, int], None],
-    out_root: str,
     checkpoint: str,
     trigger: dict | None = None,
     skip_empty: bool = True,
@@ -176,7 +179,7 @@ def message_service(
     """Start a service over a raw message stream: retried sends removed, then ``handle`` per batch."""
     return start(
         dedupe.first_deliveries(messages),
-        on_new_messages(handle, out_root, skip_empty),
+        on_new_messages(handle, skip_empty),
         checkpoint,
         trigger,
         name,
@@ -245,9 +248,9 @@ def read_keyed_log(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def _previous(spark: SparkSession, root: str, batch_id: int, ddl: str, initial: DataFrame | None) -> DataFrame:
-    earlier = [v for v in versioned.committed_versions(spark, root) if v < batch_id]
-    if earlier:
-        return spark.read.schema(ddl).parquet(versioned.version_path(root, earlier[-1]))
+    earlier = versioned.latest_version(spark, root, before=batch_id)
+    if earlier is not None:
+        return spark.read.schema(ddl).parquet(versioned.version_path(root, earlier))
     if initial is not None:
         return initial
     return spark.createDataFrame([], ddl)
@@ -267,7 +270,7 @@ def latest_batches(out_root: str, partitions: int = 16) -> Callable[[DataFrame,
         versioned.append_batch(changed, f"{out_root}/updates", batch_id)
         prev = _previous(spark, f"{out_root}/table", batch_id, LATEST_DDL, None)
         merged = latest_by(prev.unionByName(changed), "bus_key", ["seq"], ["value"])
-        versioned.write_version(merged.select("bus_key", "seq", "value"), f"{out_root}/table", batch_id)
+        versioned.write_version(merged.select("bus_key", "seq", "value"), f"{out_root}/table", batch_id, keep=KEPT_VERSIONS)
         keyed.unpersist()
 
     return handle
@@ -295,7 +298,7 @@ def event_time_latest_batches(out_root: str, partitions: int = 16) -> Callable[[
             F.col("_prev_seq").isNull() | (F.col("_prev_seq") != F.col("seq"))
         ).drop("_prev_seq")
         versioned.append_batch(changes, f"{out_root}/updates", batch_id)
-        versioned.write_version(merged, f"{out_root}/table", batch_id)
+        versioned.write_version(merged, f"{out_root}/table", batch_id, keep=KEPT_VERSIONS)
         keyed.unpersist()
 
     return handle
@@ -338,10 +341,10 @@ def _merge_serving(prev: DataFrame, changes: DataFrame) -> DataFrame:
 def _commit_serving(spark, out_root, batch_id, prev, changes, outputs) -> None:
     root = f"{out_root}/serving"
     merged = _merge_serving(prev, changes)
-    versioned.write_version(merged, root, batch_id)
+    versioned.write_version(merged, root, batch_id, keep=KEPT_VERSIONS)
     table = serving_view(versioned.read_version(spark, root, batch_id, SERVING_STATE_DDL))
     for name, derive in (outputs or {}).items():
-        versioned.write_version(derive(table), f"{out_root}/{name}", batch_id)
+        versioned.write_version(derive(table), f"{out_root}/{name}", batch_id, keep=KEPT_VERSIONS)
 
 
 def message_serving_batches(
@@ -456,6 +459,6 @@ def refresh_ticker(
             return
         table = serving_view(state)
         for name, derive in outputs.items():
-            versioned.write_version(derive(table), f"{out_root}/{name}", batch_id)
+            versioned.write_version(derive(table), f"{out_root}/{name}", batch_id, keep=KEPT_VERSIONS)
 
     return start(ticks, handle, checkpoint, {"processingTime": f"{seconds} seconds"})

@@ -37,7 +37,7 @@ def ping_file_stream(spark: SparkSession, folder: str, files_per_batch: int | No
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.text(folder).select(
         "value",
-        F.col("_metadata.file_name").alias("_file_name"),
+        F.col("_metadata.file_path").alias("_file_name"),
         F.col("_metadata.file_block_start").alias("_file_block_start"),
     )
 

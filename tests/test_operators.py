@@ -73,3 +73,19 @@ def test_versioned_table_skips_repeated_version(spark):
     assert versioned.write_version(first, root, 3)
     assert not versioned.write_version(second, root, 3)
     assert versioned.read_version(spark, root).collect()[0].k == "a"
+
+
+def test_a_late_file_is_published_once(spark):
+    root = tempfile.mkdtemp(prefix="fleetpulse-late-")
+    rows = lambda *ids: spark.createDataFrame([(i, f"key-{i}", "{}") for i in ids], "line_id long, msg_key string, value string")
+    for batch in (rows(1, 2, 9), rows(3, 9), rows(3)):
+        writers.publish_messages(batch, root)
+    assert sorted(r.line_id for r in writers.read_message_log(spark, root).collect()) == [1, 2, 3, 9]
+
+
+def test_superseded_versions_are_removed(spark):
+    root = tempfile.mkdtemp(prefix="fleetpulse-kept-")
+    for version in range(5):
+        versioned.write_version(spark.range(version), root, version, keep=2)
+    assert versioned.committed_versions(spark, root) == [3, 4]
+    assert versioned.latest_version(spark, root, before=4) == 3

@@ -5,6 +5,7 @@ import os
 import tempfile
 
 import brute
+from fleetpulse.functions import fields
 from fleetpulse.operators import ingest
 from fleetpulse.sources.ping_files import read_ping_files
 from support import assert_same_rows, spark_rows
@@ -20,7 +21,7 @@ def test_round_trip_through_text_files(spark, sf0001):
         with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as f:
             f.write("".join(t + "\n" for t in texts))
     got = read_ping_files(spark, folder).collect()
-    assert sorted((r.source_file, r.line_no, r.line) for r in got) == sorted(
+    assert sorted((os.path.basename(r.source_file), r.line_no, r.line) for r in got) == sorted(
         (r["source_file"], r["line_no"], r["line"]) for r in lines
     )
     # line_id follows (file name, line number) order, like the stored table's.
@@ -123,3 +124,18 @@ def test_latest_by_arrival_and_event_time(spark):
         audit[r] for r in ["null_token", "too_few_fields", "bad_number", "bad_timestamp"]
     )
     assert_same_rows(spark_rows(pings.select("line_id")), [(i,) for i in [1, 2, 3, 4, 5, 8, 15, 17, 19]])
+
+
+def test_files_of_the_same_name_stay_apart(spark, tmp_path):
+    for day in (1, 2):
+        (tmp_path / f"day={day}").mkdir()
+        (tmp_path / f"day={day}" / "pings.csv").write_text(f"header {day}\nfirst {day}\n")
+    got = {(r.line_no, r.line) for r in read_ping_files(spark, str(tmp_path)).collect()}
+    assert got == {(0, "header 1"), (1, "first 1"), (0, "header 2"), (1, "first 2")}
+
+
+def test_times_with_a_line_break_after_them_are_not_times(spark):
+    texts = ["2026/3/2 4:05" + end for end in ("", "\r", "\n", "\u0085", "\u2028")]
+    rows = spark.createDataFrame([(t, t.replace("2026/3/2 4", "2026-03-02T04")) for t in texts], "a string, b string")
+    got = rows.select(fields.received_time(rows.a).alias("a"), fields.iso_minute_time(rows.b).alias("b")).collect()
+    assert [(r.a is None, r.b is None) for r in got] == [(False, False)] + [(True, True)] * 4

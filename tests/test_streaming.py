@@ -82,7 +82,7 @@ def _run(spark, stream, handler, checkpoint):
 
 
 def _serve(stream, handler, work):
-    services.run_to_end(services.message_service(stream, handler, f"{work}/out", f"{work}/cp"))
+    services.run_to_end(services.message_service(stream, handler, f"{work}/cp"))
 
 
 def _all_rows():
@@ -99,7 +99,7 @@ def test_dedupe_keeps_first_delivery_across_and_within_batches(spark, work):
     stream = sources.message_stream(spark, f"{work}/in")
     out = f"{work}/out"
     services.run_to_end(
-        services.message_service(stream, services.dedupe_batches(out), out, f"{work}/cp", skip_empty=False)
+        services.message_service(stream, services.dedupe_batches(out), f"{work}/cp", skip_empty=False)
     )
     got = services.read_appended(spark, f"{work}/out", "messages", MESSAGE_SCHEMA)
     expected = msg.first_deliveries(spark.createDataFrame(_all_rows(), MESSAGE_SCHEMA))
@@ -226,3 +226,39 @@ def test_refresh_ticker_emits_unchanged_snapshots(spark, work):
     for v in versions:
         row = versioned.read_version(spark, f"{work}/feed/snapshot", v).first()
         assert row.bus_count == 1 and row.positions[0].busID == "b1"
+
+
+def test_messages_that_land_out_of_order_are_all_delivered_once(spark, work):
+    rows = lambda *seqs: [(s, None if s == 4 else f"k-{s % 100}", payload("1"), ts(s % 60)) for s in seqs]
+    out = f"{work}/out"
+
+    def run():
+        stream = sources.message_stream(spark, f"{work}/in")
+        services.run_to_end(services.message_service(stream, services.dedupe_batches(out), f"{work}/cp"))
+        return sorted(r.seq for r in services.read_appended(spark, out, "messages", MESSAGE_SCHEMA).collect())
+
+    land(spark, f"{work}/in", MESSAGE_SCHEMA, [rows(1, 5), rows(3, 4, 6)])
+    assert run() == [1, 3, 4, 5, 6]
+    # After a restart, 103 repeats the key of 3, and 2 is late but new.
+    land(spark, f"{work}/in", MESSAGE_SCHEMA, [rows(103, 2)], first=2)
+    assert run() == [1, 2, 3, 4, 5, 6]
+
+
+def test_a_batch_that_fails_halfway_is_repeated_without_loss(spark, work):
+    land(spark, f"{work}/in", MESSAGE_SCHEMA, MESSAGES)
+    write, failures = services.dedupe_batches(f"{work}/out"), []
+
+    def fails_once(batch, batch_id):
+        if batch_id == 1 and not failures:
+            failures.append(batch.count())
+            raise RuntimeError("made-up failure")
+        write(batch, batch_id)
+
+    for _ in range(2):
+        query = services.message_service(sources.message_stream(spark, f"{work}/in"), fails_once, f"{work}/cp", skip_empty=False)
+        try:
+            services.run_to_end(query)
+        except Exception:
+            assert len(failures) == 1
+    got = services.read_appended(spark, f"{work}/out", "messages", MESSAGE_SCHEMA)
+    assert sorted(r.seq for r in got.collect()) == [1, 2, 4, 5, 6, 8, 9, 10, 11]
