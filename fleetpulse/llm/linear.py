@@ -52,7 +52,7 @@ def feature_shares(parts: list[Part]) -> list[tuple[np.ndarray, np.ndarray]]:
     return out
 
 
-def train(texts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, buckets: int, classes: int, steps: int = 200) -> LinearModel:
+def train(texts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, buckets: int, classes: int, steps: int = 100) -> LinearModel:
     """Logistic regression by Adam; a fifth of the texts is left out of it and calibrates the scores.
 
     Texts are weighted so that each class counts alike. The calibration fits one

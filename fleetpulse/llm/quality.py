@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from fleetpulse.llm.linear import LinearModel, Part, feature_shares, train
 from fleetpulse.llm.words import LINES, SPACED, Words, find_words, per_text, scrambled, slices, text_bytes, window_hashes, window_starts, word_hashes
 
-SAMPLE_ROWS = 4000
+SAMPLE_ROWS = 2000
 THRESHOLD = 0.2
 LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
