@@ -27,8 +27,9 @@ _VARIABLE = r"[^ ]*[0-9][^ ]*"
 
 def template(line: Column) -> Column:
     """A 64-bit number of the line's leaf in the tree; null for a line without tokens."""
-    line = F.trim(F.translate(line, "\t\r", "  "))
-    tokens = F.length(line) - F.length(F.replace(line, F.lit(" ")))
+    other_space = F.contains(line, F.lit("\t")) | F.contains(line, F.lit("\r"))
+    line = F.trim(F.when(other_space, F.translate(line, "\t\r", "  ")).otherwise(line))
+    tokens = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" ")))
     leading = F.substring_index(line, " ", DEPTH)
     leading = F.when(leading.rlike("[0-9]"), F.regexp_replace(leading, _VARIABLE, "<*>")).otherwise(leading)
     return F.when(line != "", F.xxhash64(tokens, leading))
