@@ -15,7 +15,8 @@ and exits):
 * ``live``        raw messages -> de-duplicated keyed log, serving table,
   density clusters and snapshot after every batch; the snapshot is also
   written every 5 seconds, changed or not, under ``<out>/feed``;
-* ``changelog``   keyed changelog -> serving table with tombstones.
+* ``changelog``   keyed changelog, or the ``keyed-log`` folder of a live service ->
+  serving table with tombstones.
 """
 
 from __future__ import annotations

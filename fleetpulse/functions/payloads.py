@@ -10,12 +10,15 @@ Decoding is done with two parses of the same text:
   only, text after the closing brace ignored) from anything else, and which
   keys it holds, whatever their values;
 * as a typed struct, which gives each field its value, or null when the value
-  is JSON null, absent or of the wrong type.
+  is JSON null, absent or of the wrong type. Text fields are read as
+  ``variant``, which remembers whether the JSON value was a string.
+
+``with_payload`` runs both once per row, whatever later steps filter on.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.fields import iso_minute_text, iso_minute_time
@@ -23,13 +26,14 @@ from fleetpulse.schemas import REQUIRED_PAYLOAD_KEYS, WIRE_FIELDS
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# Typed view of a payload. busID is read as text so that a number keeps its
-# JSON text (7 gives "7").
+# Typed view of a payload.
 PAYLOAD_DDL = (
-    "latitude double, longtitude double, timeReceived string, busID string, "
-    "distanceAlong double, directionID int, phase string, routeID string, "
-    "nextStopDistance double, nextStopID string"
+    "latitude double, longtitude double, timeReceived variant, busID variant, "
+    "distanceAlong double, directionID int, phase variant, routeID variant, "
+    "nextStopDistance double, nextStopID variant"
 )
+# A number given for busID, as it stands in the payload.
+_BUS_NUMBER = r'"busID"\s*:\s*(-?[0-9][0-9.eE+-]*)'
 
 
 def encode_ping(ping_columns: dict[str, Column] | None = None) -> Column:
@@ -75,10 +79,25 @@ def payload_keys(value: Column) -> Column:
 
 
 def payload_fields(value: Column) -> Column:
-    """The payload as a typed struct with the wire field names."""
+    """The payload as a typed struct with the wire field names; text fields are variants (see ``json_text``)."""
     return F.from_json(value, PAYLOAD_DDL, _STRICT_JSON)
 
 
+def with_payload(rows: DataFrame) -> DataFrame:
+    """Add the parsed ``value`` of each row: the map ``_keys``, the struct ``_fields`` and the text ``_bus_id``.
+
+    Exploding a one-element array keeps later filters from being rewritten
+    into copies of the parse.
+    """
+    value = F.when(F.col("value") != "", F.col("value"))
+    parsed = F.struct(payload_keys(value).alias("keys"), payload_fields(value).alias("fields"))
+    return (
+        rows.select("*", F.explode(F.array(parsed)).alias("_parsed"))
+        .select(*rows.columns, F.col("_parsed.keys").alias("_keys"), F.col("_parsed.fields").alias("_fields"))
+        .withColumn("_bus_id", bus_id_text(F.col("value"), F.col("_fields.busID")))
+    )
+
+
 def holds_keys(keys: Column, names: list[str] | None = None) -> Column:
     """True when the payload map holds every key in ``names`` (values may be JSON null)."""
     names = REQUIRED_PAYLOAD_KEYS if names is None else names
@@ -96,22 +115,33 @@ def payload_reason(keys: Column, names: list[str] | None = None) -> Column:
     )
 
 
-def decoded_ping(fields: Column) -> list[Column]:
-    """Typed ping columns from a typed payload struct."""
+def decoded_ping(fields: Column, bus_id: Column) -> list[Column]:
+    """Typed ping columns from a typed payload struct and the bus id's text."""
     return [
         json_number(fields["latitude"]).alias("latitude"),
         json_number(fields["longtitude"]).alias("longitude"),
-        iso_minute_time(fields["timeReceived"]).alias("time_received"),
-        fields["busID"].alias("bus_id"),
+        iso_minute_time(json_text(fields["timeReceived"])).alias("time_received"),
+        bus_id.alias("bus_id"),
         json_number(fields["distanceAlong"]).alias("distance_along"),
         fields["directionID"].alias("direction_id"),
-        fields["phase"].alias("phase"),
-        fields["routeID"].alias("route_id"),
+        json_text(fields["phase"]).alias("phase"),
+        json_text(fields["routeID"]).alias("route_id"),
         json_number(fields["nextStopDistance"]).alias("next_stop_distance"),
-        fields["nextStopID"].alias("next_stop_id"),
+        json_text(fields["nextStopID"]).alias("next_stop_id"),
     ]
 
 
+def json_text(value: Column) -> Column:
+    """The text of a JSON string; null for any other value."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+
+def bus_id_text(payload: Column, bus_id: Column) -> Column:
+    """The bus id as text: a string as it is, a number as written in the payload (``7.10`` stays ``7.10``)."""
+    number = F.try_variant_get(bus_id, "$", "double")
+    written = F.filter(F.regexp_extract_all(payload, F.lit(_BUS_NUMBER)), lambda text: text.try_cast("double") == number)
+    return F.coalesce(json_text(bus_id), F.get(F.reverse(written), F.lit(0)), bus_id.cast("string"))
+
 
 def json_number(value: Column) -> Column:
     """A payload number, or null when the payload held the quoted word NaN or Infinity.

@@ -47,14 +47,11 @@ def classify_records(records: DataFrame) -> DataFrame:
     """Add ``kind`` (skip, tombstone, update or reject), ``reason`` and the serving row of updates."""
     value = F.col("value")
     has_payload = value.isNotNull() & (value != "")
-    parsed = records.withColumn("_keys", F.when(has_payload, px.payload_keys(value))).withColumn(
-        "_fields", F.when(has_payload, px.payload_fields(value))
-    )
     reason = (
         F.when(~has_payload, F.lit(None).cast("string"))
         .when(F.col("_keys").isNull(), F.lit("invalid_json"))
         .when(~px.holds_keys(F.col("_keys"), SERVING_PAYLOAD_KEYS), F.lit("missing_field"))
-        .when(F.col("_fields.busID").isNull(), F.lit("missing_field"))
+        .when(F.col("_bus_id").isNull(), F.lit("missing_field"))
     )
     kind = (
         F.when(value.isNull() & F.col("bus_key").isNotNull(), F.lit("tombstone"))
@@ -63,23 +60,23 @@ def classify_records(records: DataFrame) -> DataFrame:
         .otherwise(F.lit("update"))
     )
     return (
-        parsed.withColumn("reason", reason)
+        px.with_payload(records).withColumn("reason", reason)
         .withColumn("kind", kind)
-        .select("topic_offset", "bus_key", "value", "kind", "reason", *serving_row(F.col("_fields")))
+        .select("topic_offset", "bus_key", "value", "kind", "reason", *serving_row(F.col("_fields"), F.col("_bus_id")))
     )
 
 
-def serving_row(fields) -> list:
-    """The eight text columns of the serving table from a typed payload struct."""
+def serving_row(fields, bus_id) -> list:
+    """The eight text columns of the serving table from a typed payload struct and the bus id's text."""
     return [
-        fields["busID"].alias("busid"),
+        bus_id.alias("busid"),
         fx.number_text(fields["latitude"]).alias("latitude"),
         fx.number_text(fields["longtitude"]).alias("longitude"),
         fx.number_text(fields["nextStopDistance"]).alias("nextstopdistance"),
-        fields["nextStopID"].alias("nextstopid"),
-        fields["phase"].alias("phase"),
-        fields["routeID"].alias("routeid"),
-        fields["timeReceived"].alias("timereceived"),
+        px.json_text(fields["nextStopID"]).alias("nextstopid"),
+        px.json_text(fields["phase"]).alias("phase"),
+        px.json_text(fields["routeID"]).alias("routeid"),
+        px.json_text(fields["timeReceived"]).alias("timereceived"),
     ]
 
 

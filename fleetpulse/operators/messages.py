@@ -21,14 +21,13 @@ MESSAGE_COLUMNS = ["seq", "msg_key", "value", "ingest_time"]
 def first_deliveries(messages: DataFrame) -> DataFrame:
     """Drop repeats: rows whose non-null ``msg_key`` appeared at a smaller ``seq``.
 
-    Keys are random identifiers, so the shuffle by key is even; null keys skip
-    the shuffle entirely.
+    Keys are random identifiers, so the shuffle by key is even; rows without a
+    key are spread by their ``seq`` and all stay.
     """
-    cols = messages.columns
-    keyed = messages.filter(F.col("msg_key").isNotNull())
-    first = Window.partitionBy("msg_key").orderBy("seq")
-    kept = keyed.withColumn("_n", F.row_number().over(first)).filter(F.col("_n") == 1).drop("_n")
-    return kept.unionByName(messages.filter(F.col("msg_key").isNull())).select(*cols)
+    null_seq = F.when(F.col("msg_key").isNull(), F.col("seq"))
+    first = Window.partitionBy("msg_key", null_seq).orderBy("seq")
+    numbered = messages.withColumn("_n", F.row_number().over(first))
+    return numbered.filter((F.col("_n") == 1) | F.col("msg_key").isNull()).drop("_n")
 
 
 def delivered_payloads(messages: DataFrame) -> DataFrame:
@@ -36,51 +35,42 @@ def delivered_payloads(messages: DataFrame) -> DataFrame:
     return first_deliveries(messages).filter(F.col("value").isNotNull() & (F.col("value") != ""))
 
 
-def with_payload(messages: DataFrame) -> DataFrame:
-    """Add the parsed payload (``_keys`` map and typed ``_fields``) to each message."""
-    return messages.withColumn("_keys", px.payload_keys(F.col("value"))).withColumn(
-        "_fields", px.payload_fields(F.col("value"))
-    )
+def decoded_messages(messages: DataFrame) -> DataFrame:
+    """Each handled message as a typed ping, or with its ``raw`` value and the ``reason`` why it is none.
+
+    ``messages`` must already be de-duplicated and free of null or empty
+    values (see ``delivered_payloads``). ``reason`` is null for pings, ``raw``
+    too; rejects have null ping columns only where the payload gave none.
+    """
+    parsed = px.with_payload(messages).withColumn("reason", px.payload_reason(F.col("_keys")))
+    pings = parsed.select("seq", "value", "reason", *px.decoded_ping(F.col("_fields"), F.col("_bus_id")))
+    return pings.select("seq", *PING_COLUMNS, F.when(F.col("reason").isNotNull(), F.col("value")).alias("raw"), "reason")
 
 
 def decode_payloads(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split handled messages into typed pings and quarantined rejects.
+    """Split handled messages into typed pings (``seq`` and the ping columns) and rejects (``seq, raw, reason``)."""
+    decoded = decoded_messages(messages)
+    pings = decoded.filter(F.col("reason").isNull()).select("seq", *PING_COLUMNS)
+    return pings, decoded.filter(F.col("reason").isNotNull()).select("seq", "raw", "reason")
+
+
+def keyed_or_rejected(messages: DataFrame) -> DataFrame:
+    """Each handled message with its bus id as ``bus_key``, or a null key and the ``reason`` for it.
 
     ``messages`` must already be de-duplicated and free of null or empty
-    values (see ``delivered_payloads``). Returns ``(pings, rejects)``; pings
-    carry ``seq`` and the ten ping columns, rejects ``seq, raw, reason``.
+    values. The value stays unchanged, unknown fields included.
     """
-    parsed = with_payload(messages).withColumn("_reason", px.payload_reason(F.col("_keys")))
-    pings = parsed.filter(F.col("_reason").isNull()).select(
-        "seq", *px.decoded_ping(F.col("_fields"))
-    )
-    rejects = parsed.filter(F.col("_reason").isNotNull()).select(
-        "seq", F.col("value").alias("raw"), F.col("_reason").alias("reason")
-    )
-    return pings.select("seq", *PING_COLUMNS), rejects
+    reason = F.when(F.col("_keys").isNull(), F.lit("invalid_json")).when(F.col("_bus_id").isNull(), F.lit("missing_bus_id"))
+    return px.with_payload(messages).select(*messages.columns, F.col("_bus_id").alias("bus_key"), reason.alias("reason"))
 
 
 def rekey(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Key each handled message by its bus id; reject payloads without a usable one.
-
-    ``messages`` must already be de-duplicated and free of null or empty
-    values. Returns ``(keyed, rejects)``: ``keyed`` is ``seq, bus_key, value``
-    with the value unchanged (unknown fields included); ``rejects`` is
-    ``seq, raw, reason``.
-    """
-    parsed = with_payload(messages)
-    bus = F.col("_fields.busID")
-    reason = F.when(F.col("_keys").isNull(), F.lit("invalid_json")).when(
-        bus.isNull(), F.lit("missing_bus_id")
-    )
-    parsed = parsed.withColumn("_reason", reason)
-    keyed = parsed.filter(F.col("_reason").isNull()).select(
-        "seq", bus.alias("bus_key"), "value", *([c for c in ["ingest_time"] if c in messages.columns])
-    )
-    rejects = parsed.filter(F.col("_reason").isNotNull()).select(
-        "seq", F.col("value").alias("raw"), F.col("_reason").alias("reason")
+    """Split handled messages into keyed ones (``seq, bus_key, value``, and ``ingest_time`` if given) and rejects."""
+    rows = keyed_or_rejected(messages)
+    keyed = rows.filter(F.col("reason").isNull()).select(
+        "seq", "bus_key", "value", *([c for c in ["ingest_time"] if c in messages.columns])
     )
-    return keyed, rejects
+    return keyed, rows.filter(F.col("reason").isNotNull()).select("seq", F.col("value").alias("raw"), "reason")
 
 
 def keyed_messages(messages: DataFrame) -> DataFrame:
@@ -125,5 +115,5 @@ def payload_position(value_col: str = "value") -> list:
 
 
 def payload_time(value_col: str = "value"):
-    """The payload's ``timeReceived`` text (null when absent, JSON null or not a JSON object)."""
-    return px.payload_fields(F.col(value_col))["timeReceived"]
+    """The payload's ``timeReceived`` text (null when absent, not a string, or in a value that is not a JSON object)."""
+    return px.json_text(px.payload_fields(F.col(value_col))["timeReceived"])

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from fleetpulse.schemas import CHANGELOG_SCHEMA, MESSAGE_SCHEMA, PING_LINE_SCHEMA
 
@@ -48,8 +49,17 @@ def message_stream(spark: SparkSession, folder: str, files_per_batch: int | None
 
 
 def changelog_stream(spark: SparkSession, folder: str, files_per_batch: int | None = 1) -> DataFrame:
-    """The keyed changelog (``topic_offset, bus_key, value, ingest_time``) as it lands."""
-    return _file_stream(spark, folder, CHANGELOG_SCHEMA, files_per_batch)
+    """The keyed changelog (``topic_offset, bus_key, value, ingest_time``) as it lands.
+
+    ``folder`` may also be the ``keyed-log`` folder of a message service, whose
+    ``seq`` is the offset. That service rewrites the files of a batch that failed
+    halfway, so files that vanished are passed over; their records come again.
+    """
+    schema = StructType([*CHANGELOG_SCHEMA.fields, StructField("seq", LongType())])
+    reader = spark.readStream.schema(schema).option("ignoreMissingFiles", "true")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder).select(F.coalesce("topic_offset", "seq").alias("topic_offset"), "bus_key", "value", "ingest_time")
 
 
 def kafka_message_stream(spark: SparkSession, servers: str, topic: str, **options) -> DataFrame:

@@ -219,3 +219,73 @@ def test_ingest_lag_report(spark, base):
         for h, v in groups.items()
     ]
     assert_same_rows(spark_rows(message_jobs.ingest_lag_report(spark, base)), expected)
+
+
+def _payload(**fields):
+    import json
+
+    whole = dict(latitude=1.5, longtitude=2.5, timeReceived="2026-03-02T10:00", busID="07", phase="p", routeID="r", nextStopDistance=3.0, nextStopID="s")
+    return json.dumps(whole | fields)
+
+
+def test_payload_values_of_other_types(spark):
+    """Made-up messages: numbers for bus ids keep their text, other wrong types give null, NaN is no JSON."""
+    from fleetpulse.operators import messages as msg
+
+    values = [
+        _payload().replace('"07"', "7.10"),
+        _payload().replace('"07"', "1e3"),
+        _payload(phase=5, routeID={"a": 1}, nextStopID=True, latitude="NaN", timeReceived=3),
+        _payload(latitude=float("nan")),
+        _payload(busID=None),
+    ]
+    rows = spark.createDataFrame(list(enumerate(values)), "seq long, value string")
+    pings, rejects = msg.decode_payloads(rows)
+    got = {r.seq: r for r in pings.collect()}
+    assert [got[k].bus_id for k in (0, 1, 2, 4)] == ["7.10", "1e3", "07", None]
+    assert [got[2][c] for c in ("phase", "route_id", "next_stop_id", "latitude", "time_received")] == [None] * 5
+    assert [(r.seq, r.raw, r.reason) for r in rejects.collect()] == [(3, values[3], "invalid_json")]
+    keyed, unkeyed = msg.rekey(rows)
+    assert {r.seq: r.bus_key for r in keyed.collect()} == {0: "7.10", 1: "1e3", 2: "07"}
+    assert {r.seq: r.reason for r in unkeyed.collect()} == {3: "invalid_json", 4: "missing_bus_id"}
+
+
+def test_quarantines_and_keyed_log_are_read_back(spark, base, tmp_path):
+    from pyspark.sql import functions as F
+
+    from fleetpulse.operators import messages as msg
+    from fleetpulse.plans import writers
+    from fleetpulse.sources import tables
+
+    delivered = msg.delivered_payloads(tables.bus_messages(spark, base))
+    pings, rejects = brute.decode(brute.load(base, "bus_messages"))
+    writers.write_decoded(msg.decoded_messages(delivered), f"{tmp_path}/decoded")
+    assert_same_rows(spark_rows(writers.read_decode_rejects(spark, f"{tmp_path}/decoded")), rejects)
+
+    log = f"{tmp_path}/log"
+    writers.write_keyed_log(msg.keyed_or_rejected(delivered).select("seq", "bus_key", "value", "reason"), log)
+    keyed = brute.keyed(brute.load(base, "bus_messages"))
+    handled = len(pings) + len(rejects)
+    assert writers.read_log_rejects(spark, log).count() == handled - len(keyed)
+    files = spark.read.parquet(log).where("bus_key is not null").select("*", F.input_file_name().alias("file"))
+    assert files.groupBy("bus_key").agg(F.countDistinct("partition").alias("n")).where("n > 1").count() == 0
+    one_file = files.select("file", "seq", F.monotonically_increasing_id().alias("at")).collect()
+    for name in {r.file for r in one_file}:
+        seqs = [r.seq for r in sorted(one_file, key=lambda r: r.at) if r.file == name]
+        assert seqs == sorted(seqs)
+    best = brute.latest(keyed, lambda r: r["bus_key"], lambda r: r["seq"])
+    assert_same_rows(spark_rows(message_jobs.rebuild_from_log(spark, log)), [(k, r["seq"], r["value"]) for k, r in best.items()])
+
+
+def test_message_fields_stand_in_fixed_order(spark):
+    import json
+
+    line = "40.7,-74.0,2026/3/2 10:05,07,NaN,1,at_stop,R1,T1,12.5,S9"
+    rows = spark.createDataFrame([(1, "a.csv", 1, line)], "line_id long, source_file string, line_no long, line string")
+    from fleetpulse.operators import ingest
+
+    value = ingest_jobs.ping_messages(ingest.clean_pings(rows)).first().value
+    assert list(json.loads(value).items()) == [
+        ("latitude", 40.7), ("longtitude", -74.0), ("timeReceived", "2026-03-02T10:05"), ("busID", "07"), ("distanceAlong", "NaN"),
+        ("directionID", 1), ("phase", "at_stop"), ("routeID", "R1"), ("nextStopDistance", 12.5), ("nextStopID", "S9"),
+    ]

@@ -11,7 +11,7 @@ import time
 import pytest
 
 from fleetpulse.operators import messages as msg
-from fleetpulse.schemas import CHANGELOG_SCHEMA, MESSAGE_SCHEMA
+from fleetpulse.schemas import CHANGELOG_SCHEMA, MESSAGE_SCHEMA, SERVING_COLUMNS
 from fleetpulse.sinks import versioned
 from fleetpulse.streaming import services, sources
 from support import assert_same_rows, spark_rows
@@ -262,3 +262,15 @@ def test_a_batch_that_fails_halfway_is_repeated_without_loss(spark, work):
             assert len(failures) == 1
     got = services.read_appended(spark, f"{work}/out", "messages", MESSAGE_SCHEMA)
     assert sorted(r.seq for r in got.collect()) == [1, 2, 4, 5, 6, 8, 9, 10, 11]
+
+
+def test_the_log_of_a_message_service_feeds_the_serving_table(spark, work):
+    """Messages to keyed log to serving table gives the same table as the live service in one step."""
+    land(spark, f"{work}/in", MESSAGE_SCHEMA, MESSAGES)
+    state = spark.createDataFrame([], ",".join(f"{c} string" for c in SERVING_COLUMNS))
+    _serve(sources.message_stream(spark, f"{work}/in"), services.message_serving_batches(f"{work}/live", state), work)
+    stream = sources.changelog_stream(spark, f"{work}/live/keyed-log")
+    _run(spark, stream, services.changelog_serving_batches(f"{work}/table", state), f"{work}/cp-table")
+    direct = spark_rows(services.read_serving(spark, f"{work}/live"))
+    assert len(direct) == 3
+    assert_same_rows(spark_rows(services.read_serving(spark, f"{work}/table")), direct)
