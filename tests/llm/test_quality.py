@@ -43,7 +43,17 @@ def test_counts_and_rules(spark, odd):
 def test_accuracy_on_documents_left_out_of_training(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet").withColumn("fold", F.pmod(F.xxhash64(F.lit(7), "doc_id"), F.lit(2)))
-    judged = judge_quality(docs, labels.where("fold = 0")).join(labels.where("fold = 1"), "doc_id").where("not base_failed")
+    judged = judge_quality(docs, labels.where("fold = 0").drop("toxic")).join(labels.where("fold = 1"), "doc_id").where("not base_failed")
     kept = {r.label: r.share for r in judged.groupBy(labels.quality.alias("label")).agg(F.avg(F.col("kept").cast("int")).alias("share")).collect()}
     assert kept[1] > 0.99
     assert kept[0] < 0.2
+
+
+def test_toxic_documents_left_out_of_training_are_caught(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
+    labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet").withColumn("fold", F.pmod(F.xxhash64(F.lit(7), "doc_id"), F.lit(2)))
+    judged = judge_quality(docs, labels.where("fold = 0")).join(labels.where("fold = 1"), "doc_id").where("not base_failed")
+    good = judged.where(labels.quality == 1).groupBy(labels.toxic.alias("label"))
+    kept = {r.label: r.share for r in good.agg(F.avg(F.col("kept").cast("int")).alias("share")).collect()}
+    assert kept[1] < 0.15
+    assert kept[0] > 0.98
