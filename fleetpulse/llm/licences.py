@@ -1,9 +1,13 @@
-"""Find licence notices in documents with a trained paragraph classifier.
+"""Find licence notices in documents with a trained classifier of passages.
 
-A logistic regression over hashed words and word pairs gives each paragraph the
+A logistic regression over hashed words and word pairs gives each passage the
 probability of every licence family and of none. It learns from varied copies
-of the notices below and from ordinary paragraphs of the corpus. A family
-counts only if the paragraph also has most of the word pairs of one of that family's notices.
+of the notices below and from ordinary lines of the corpus. A family
+counts only if the passage also has most of the word pairs of one of that family's notices.
+
+Passages are the lines of a text and overlapping windows of words, so a notice
+is found inside a long line too. Windows run over line breaks up to the next
+empty line, as notices are often wrapped.
 """
 
 from __future__ import annotations
@@ -39,24 +43,49 @@ NONE = "none"
 SAMPLE_PARAGRAPHS = 2000
 LEAST_PROBABILITY = 0.5
 LEAST_COMMON = 0.7
+# Words in a window, and from one window to the next: every run of 5 and of 17 words lies in one whole.
+WINDOWS = ((8, 4), (24, 8))
 
 _BITS = 16
 _NOTICE = "array<struct<paragraph:bigint,family:string,probability:double>>"
 
 
-def _paragraphs(texts: pa.Array) -> tuple[Words, list[Part]]:
-    """The non-empty lines of all texts, and their hashed words and word pairs."""
+def _read(texts: pa.Array) -> tuple[Words, Words, np.ndarray, np.ndarray, np.ndarray]:
+    """The non-empty lines and the words of all texts, the first word of each line (one more at the end), and hashed words and word pairs.
+
+    Pair number k is that of words k and k + 1.
+    """
     data, offsets = text_bytes(texts)
     lines, words = find_words(data, offsets, LINES), find_words(data, offsets, ALPHANUMERIC_LOWER)
     hashes = word_hashes(words, ALPHANUMERIC_LOWER)
     first = np.append(np.searchsorted(words.starts, lines.starts), len(hashes))
-    follows = np.ones(len(hashes), bool)
-    follows[first[:-1][first[:-1] < len(hashes)]] = False
-    at = np.flatnonzero(follows)
-    at = at[at > 0]
-    pairs = scrambled(hashes[at - 1] * np.uint64(31) + hashes[at])
+    pairs = scrambled(hashes[:-1] * np.uint64(31) + hashes[1:])
     top = np.uint64(64 - _BITS)
-    return lines, [((hashes >> top).astype(np.int64), first), ((pairs >> top).astype(np.int64) + (1 << _BITS), np.searchsorted(at, first))]
+    return lines, words, first, (hashes >> top).astype(np.int64), (pairs >> top).astype(np.int64) + (1 << _BITS)
+
+
+def _training_parts(texts: pa.Array) -> list[Part]:
+    """Hashed words and word pairs of texts of one line each."""
+    _, _, first, words, pairs = _read(texts)
+    inside = np.ones(len(pairs), bool)
+    inside[first[1:-1][first[1:-1] <= len(pairs)] - 1] = False
+    return [(words, first), (pairs[inside], np.append(0, np.cumsum(inside))[np.minimum(first, len(pairs))])]
+
+
+def _passages(lines: Words, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last word (exclusive) of each line and window that has words."""
+    full = np.diff(first) > 0
+    joined = np.zeros(len(full), bool)
+    joined[1:] = (lines.starts[1:] - lines.ends[:-1] == 1) & full[:-1] & (np.diff(lines.text_of()) == 0)
+    blocks = first[:-1][full & ~joined]
+    ends = np.append(blocks[1:], first[-1])[: len(blocks)]
+    found = [(first[:-1][full], first[1:][full])]
+    for size, step in WINDOWS:
+        count = np.maximum(-((size - ends + blocks) // step), 0) + 1
+        number = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        begin = np.repeat(blocks, count) + number * step
+        found.append((begin, np.minimum(begin + size, np.repeat(ends, count))))
+    return np.concatenate([begin for begin, _ in found]), np.concatenate([end for _, end in found])
 
 
 def _varied(notice: str, ordinary: list[str], rng: random.Random) -> str:
@@ -80,7 +109,7 @@ def train_licence_model(docs: DataFrame, sample_paragraphs: int = SAMPLE_PARAGRA
         examples += [(_varied(rng.choice(own), ordinary, rng), family) for _ in range(100)]
     rng.shuffle(examples)
     examples = [(line, family) for line, family in examples if line.strip()]
-    _, parts = _paragraphs(pa.array([line.replace("\n", " ") for line, _ in examples]))
+    parts = _training_parts(pa.array([line.replace("\n", " ") for line, _ in examples]))
     return train(feature_shares(parts), np.array([family for _, family in examples]), 2 << _BITS, len(NOTICES) + 1)
 
 
@@ -89,23 +118,40 @@ def _pairs(text: str) -> set[tuple[str, str]]:
     return set(zip(words, words[1:]))
 
 
+def _place(words: Words, begin: int, end: int, notices: list[set[tuple[str, str]]]) -> tuple[int, int] | None:
+    """First and last word (exclusive) of what a passage has of a notice, if it has most of its word pairs."""
+    tokens = [(token, k) for k in range(begin, end) for token in re.findall(r"\w+", words.data[words.starts[k] : words.ends[k]].tobytes().decode().lower())]
+    pairs = [((one, two), k, after) for (one, k), (two, after) in zip(tokens, tokens[1:])]
+    for notice in notices:
+        common = [(pair, k, after) for pair, k, after in pairs if pair in notice]
+        if len({pair for pair, _, _ in common}) >= LEAST_COMMON * len(notice):
+            return common[0][1], common[-1][2] + 1
+    return None
+
+
 def _marked(model: LinearModel) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     families = list(NOTICES)
     known = {family: [_pairs(notice) for notice in own] for family, own in NOTICES.items()}
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, "text")):
-            lines, parts = _paragraphs(batch.column("text"))
-            chances = model.probabilities(parts)
+            lines, words, first, hashed, pairs = _read(batch.column("text"))
+            begins, ends = _passages(lines, first)
+            chances = model.range_probabilities([(hashed, begins, ends), (pairs, np.minimum(begins, len(pairs)), ends - 1)])
             best = chances[:, 1:].argmax(axis=1)
-            found = [[] for _ in range(len(batch))]
-            text = lines.text_of()
-            for k in np.flatnonzero(chances[:, 0] <= 1 - LEAST_PROBABILITY).tolist():
-                pairs, family = _pairs(lines.data[lines.starts[k] : lines.ends[k]].tobytes().decode()), families[best[k]]
-                if any(len(pairs & notice) >= LEAST_COMMON * len(notice) for notice in known[family]):
-                    found[text[k]].append({"paragraph": k - int(lines.first[text[k]]), "family": family, "probability": float(chances[k, 1 + best[k]])})
+            likely = np.flatnonzero(chances[:, 0] <= 1 - LEAST_PROBABILITY)
+            found, text, taken = [[] for _ in range(len(batch))], lines.text_of(), np.zeros(len(hashed), bool)
+            # Of passages that show the same words as a notice, the most probable one decides.
+            for k in likely[np.argsort(-chances[likely, 1 + best[likely]], kind="stable")].tolist():
+                family = families[best[k]]
+                place = _place(words, int(begins[k]), int(ends[k]), known[family])
+                if place and not taken[slice(*place)].any():
+                    taken[slice(*place)] = True
+                    line = int(np.searchsorted(first, place[0], "right")) - 1
+                    found[text[line]].append((place[0], {"paragraph": line - int(lines.first[text[line]]), "family": family, "probability": float(chances[k, 1 + best[k]])}))
+            notices = [[notice for _, notice in sorted(own, key=lambda pair: pair[0])] for own in found]
             kind = pa.list_(pa.struct([("paragraph", pa.int64()), ("family", pa.string()), ("probability", pa.float64())]))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, kind)], names=["doc_id", "notices"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(notices, kind)], names=["doc_id", "notices"])
 
     return mark
 
@@ -114,8 +160,8 @@ def find_licence_notices(docs: DataFrame) -> DataFrame:
     """The licence notices of each document: `doc_id` and `notices`.
 
     `docs` needs `doc_id` and `text`; other columns are left aside. Paragraphs are
-    the non-empty lines of a text, counted from 0. Each notice has its
-    `paragraph`, licence `family` and `probability`. There is one row per input
+    the non-empty lines of a text, counted from 0. Each notice has the
+    `paragraph` it begins in, licence `family` and `probability`. There is one row per input
     row; null texts have no notices.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))

@@ -31,14 +31,17 @@ class LinearModel:
 
     def probabilities(self, parts: list[Part]) -> np.ndarray:
         """One row per text, one column per class."""
-        size = len(parts[0][1]) - 1
-        scores = np.zeros((size, len(self.weights) + 1))
-        for features, first in parts:
-            counts = np.maximum(np.diff(first), 1)
+        return self.range_probabilities([(features, first[:-1], first[1:]) for features, first in parts])
+
+    def range_probabilities(self, parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> np.ndarray:
+        """The same for ranges that may overlap: each part has features, and where each range begins and ends in them."""
+        scores = np.zeros((len(parts[0][1]), len(self.weights) + 1))
+        for features, begins, ends in parts:
+            counts = np.maximum(ends - begins, 1)
             sums = np.zeros(len(features) + 1)
             for k, weights in enumerate(self.weights, 1):
                 np.cumsum(weights[features], out=sums[1:])
-                scores[:, k] += np.diff(sums[first]) / counts
+                scores[:, k] += (sums[ends] - sums[begins]) / counts
         scores[:, 1:] = scores[:, 1:] * self.scale + self.shift
         return _softmax(scores)
 

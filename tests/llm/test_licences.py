@@ -24,3 +24,18 @@ def test_stored_notices(spark, sf001):
     got = {r.doc_id: {n.family for n in r.notices} for r in find_licence_notices(docs).collect()}
     assert got == {r.doc_id: {family for wording, family in lines.items() if wording in r.text} for r in docs.collect()}
     assert find_licence_notices(docs.limit(0)).collect() == []
+
+
+def test_notices_inside_long_lines_and_wrapped_ones(spark, sf001):
+    stored = spark.read.parquet(f"{sf001}/documents.parquet").orderBy("doc_id").collect()
+    words = [w for r in stored if not any(x in r.text.lower() for x in ("licen", "rights reserved")) for w in r.text.split()]
+    before, after = " ".join(words[:250]), " ".join(words[250:500])
+    texts = {
+        1: f"{before} Released under the MIT License. {after}",
+        2: f"{before}\nThis is free under the terms of the GNU Lesser General\nPublic License as published.\n{after}",
+        3: f"{before} All rights reserved. {after} Licensed under the Apache License, Version 2.0. {before}",
+        4: f"{before} Released under the\n\nMIT License {after}",
+    }
+    docs = spark.createDataFrame([*texts.items(), *((100 + r.doc_id, r.text) for r in stored)], "doc_id long, text string")
+    got = {r.doc_id: [(n.paragraph, n.family) for n in r.notices] for r in find_licence_notices(docs).where("doc_id < 100").collect()}
+    assert got == {1: [(0, "mit")], 2: [(1, "lgpl")], 3: [(0, "proprietary"), (0, "apache")], 4: []}
