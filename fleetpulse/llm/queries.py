@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm import licences, line_templates, main_text, near_duplicates, overlaps, packing, personal_data, quality, repeats, web_archive
+from fleetpulse.llm import licences, line_templates, main_text, near_duplicates, overlaps, packing, personal_data, quality, repeats, search, web_archive
 from fleetpulse.session import new_run_folder
 
 
@@ -95,3 +95,8 @@ def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
 def licence_notices(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document, the licence notices found in its paragraphs."""
     return licences.find_licence_notices(_table(spark, base_dir, "documents"))
+
+
+def ranked_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 50 best documents for each benchmark item, searched as a query."""
+    return search.search_documents(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
