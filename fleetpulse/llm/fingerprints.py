@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType
 
 from fleetpulse.llm.components import connected_components
+from fleetpulse.session import shared_folder
 
 PER_OCTAVE = 48
 GRAM = 4
@@ -138,8 +139,9 @@ def bands_of(own: str) -> list[int]:
 
 
 @F.arrow_udf(ArrayType(LongType()))
-def _bands(fingerprints: pa.Array) -> pa.Array:
-    return pa.array([bands_of(own) for own in fingerprints.to_pylist()], pa.list_(pa.int64()))
+def bands(fingerprints: pa.Array) -> pa.Array:
+    """The keys under which near copies of each fingerprint's text are looked for."""
+    return pa.array([bands_of(own or "") for own in fingerprints.to_pylist()], pa.list_(pa.int64()))
 
 
 def group_near_copies(prints: DataFrame, least: float = LEAST_LIKENESS) -> DataFrame:
@@ -151,9 +153,10 @@ def group_near_copies(prints: DataFrame, least: float = LEAST_LIKENESS) -> DataF
     links connect. Near copies share a band with a probability that rises with
     their likeness: 97 of 100 at 0.8, nearly all at 0.9.
     """
+    shared_folder(prints.sparkSession)
     rows = prints.select("doc_id", F.coalesce("fingerprint", F.lit("")).alias("fingerprint")).withColumn("text", F.xxhash64("fingerprint"))
     texts = rows.groupBy("text").agg(F.first("fingerprint").alias("fingerprint"), F.min("doc_id").alias("first_id")).checkpoint()
-    banded = texts.where("fingerprint != ''").select("text", F.explode(_bands("fingerprint")).alias("band"))
+    banded = texts.where("fingerprint != ''").select("text", F.explode(bands("fingerprint")).alias("band"))
     ends = banded.groupBy("band").agg(F.min("text").alias("low"), F.max("text").alias("high")).where("low < high")
     pairs = banded.join(ends, "band").select("text", F.explode(F.array("low", "high")).alias("other")).where("text != other").distinct()
     own, other = texts.select("text", "fingerprint"), texts.select(F.col("text").alias("other"), F.col("fingerprint").alias("other_print"))
