@@ -16,7 +16,9 @@ and exits):
   density clusters and snapshot after every batch; the snapshot is also
   written every 5 seconds, changed or not, under ``<out>/feed``;
 * ``changelog``   keyed changelog, or the ``keyed-log`` folder of a live service ->
-  serving table with tombstones.
+  serving table with tombstones;
+* ``fleet``       raw CSV ping files -> messages -> keyed log -> serving table -> position
+  feed, as four queries that feed each other; checkpoints are kept under ``--out``.
 """
 
 from __future__ import annotations
@@ -56,10 +58,10 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--format", default="parquet")
     run.add_argument("--master", default=None, help="Spark master, e.g. local[*]; default from spark-submit")
     serve = sub.add_parser("serve", help="start a streaming service")
-    serve.add_argument("service", choices=["ping-files", "publish", "live", "changelog"])
+    serve.add_argument("service", choices=["ping-files", "publish", "live", "changelog", "fleet"])
     serve.add_argument("--landing", required=True, help="folder where input files land")
     serve.add_argument("--out", required=True, help="folder for the service's tables and logs")
-    serve.add_argument("--checkpoint", required=True, help="the service's checkpoint folder")
+    serve.add_argument("--checkpoint", help="the service's checkpoint folder (default: <out>/checkpoint)")
     serve.add_argument("--tables", help="folder holding bus_state.parquet, the starting serving table")
     serve.add_argument("--files-per-batch", type=int, default=1)
     serve.add_argument("--once", action="store_true", help="process what has landed, then stop")
@@ -89,11 +91,22 @@ def _serve(args, parser) -> int:
     from fleetpulse.session import build_session
     from fleetpulse.sources import tables
     from fleetpulse.streaming import services, sources
+    from fleetpulse.streaming.fleet import FleetService
 
+    args.checkpoint = args.checkpoint or f"{args.out}/checkpoint"
     spark = build_session(args.master, app_name=f"fleetpulse-{args.service}")
     trigger = services.AVAILABLE_NOW if args.once else services.EVERY_FIVE_SECONDS
-    if args.service in ("live", "changelog") and not args.tables:
+    if args.service in ("live", "changelog", "fleet") and not args.tables:
         parser.error("--tables is needed for the starting serving table")
+    helpers = []
+    if args.service == "fleet":
+        fleet = FleetService(spark, args.landing, tables.bus_state(spark, args.tables), args.out, csv=True)
+        if not args.once:
+            fleet.run()
+        fleet.start()
+        fleet.drain()
+        fleet.stop()
+        return 0
     if args.service == "ping-files":
         stream = sources.ping_file_stream(spark, args.landing, args.files_per_batch)
         query = services.start(stream, services.csv_ingest_batches(args.out), args.checkpoint, trigger)
@@ -110,12 +123,13 @@ def _serve(args, parser) -> int:
         query = services.message_service(stream, handler, args.checkpoint, trigger)
         if not args.once:
             snapshot = {"snapshot": outputs["snapshot"]}
-            services.refresh_ticker(spark, f"{args.out}/serving", snapshot, f"{args.out}/feed", f"{args.checkpoint}-feed")
+            helpers.append(services.refresh_ticker(spark, f"{args.out}/serving", snapshot, f"{args.out}/feed", f"{args.checkpoint}-feed"))
     else:
         handler = services.changelog_serving_batches(args.out, tables.bus_state(spark, args.tables))
-        stream = sources.changelog_stream(spark, args.landing, args.files_per_batch)
+        own_log = args.landing.rstrip("/").endswith("/keyed-log")
+        stream = (sources.keyed_log_stream if own_log else sources.changelog_stream)(spark, args.landing, args.files_per_batch)
         query = services.start(stream, handler, args.checkpoint, trigger)
-    services.run_to_end(query)
+    services.run_to_end(query, *helpers)
     return 0
 
 

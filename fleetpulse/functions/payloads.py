@@ -73,6 +73,11 @@ def message_key(line_id: Column) -> Column:
     )
 
 
+def line_key(source_file: Column, line_no: Column) -> Column:
+    """A repeatable message key for a line of a file: a hash of the file's path and the line's number."""
+    return F.substring(F.sha2(F.concat(line_no.cast("string"), F.lit(":"), source_file), 256), 1, 32)
+
+
 def payload_keys(value: Column) -> Column:
     """The payload as ``map<string,string>``; null unless it is a JSON object."""
     return F.from_json(value, "map<string,string>", _STRICT_JSON)

@@ -95,7 +95,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     # column instead of being rewritten into a copy of the whole parse below
     # this projection, which would parse every line twice.
     return typed_lines.select(
-        "line_id", "source_file", "line", F.explode(F.array(status)).alias("status"), *PING_COLUMNS
+        "line_id", "source_file", "line_no", "line", F.explode(F.array(status)).alias("status"), *PING_COLUMNS
     )
 
 

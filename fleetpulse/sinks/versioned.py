@@ -33,6 +33,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create the folder ``path`` unless it exists, so that a stream can watch it before its first file."""
+    fs, jpath = _fs_path(spark, path)
+    fs.mkdirs(jpath)
+    return path
+
+
 def version_path(root: str, version: int) -> str:
     """Folder of ``version`` under the table root."""
     return f"{root.rstrip('/')}/version={int(version):012d}"

@@ -21,19 +21,21 @@ rebuilt from the logs (``rebuild_latest_from_log``).
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
+from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetpulse.functions import fields as fx
+from fleetpulse.functions import payloads as px
 from fleetpulse.operators import changelog as cl
-from fleetpulse.operators import ingest
+from fleetpulse.operators import ingest, silences
 from fleetpulse.operators import messages as msg
 from fleetpulse.operators.latest import latest_by
 from fleetpulse.plans import writers
-from fleetpulse.plans.ingest_jobs import ping_messages
 from fleetpulse.schemas import PING_COLUMNS, SERVING_COLUMNS
 from fleetpulse.sinks import versioned
 from fleetpulse.sources.ping_files import number_lines
@@ -77,8 +79,16 @@ def start(
     return writer.start()
 
 
-def run_to_end(query: StreamingQuery) -> None:
-    """Wait for an available-now query to process everything, and surface its error if it failed."""
+def run_to_end(query: StreamingQuery, *helpers: StreamingQuery) -> None:
+    """Wait for a query to end, and surface its error if it failed.
+
+    ``helpers`` are queries that must run as long as it does; if one stops, so does the query.
+    """
+    while helpers and not query.awaitTermination(1):
+        for helper in helpers:
+            if not helper.isActive:
+                query.stop()
+                raise RuntimeError(f"streaming query {helper.name or helper.id} has stopped: {helper.exception()}")
     query.awaitTermination()
     error = query.exception()
     if error is not None:
@@ -133,16 +143,34 @@ def csv_ingest_batches(out_root: str) -> Callable[[DataFrame, int], None]:
 
 
 def csv_publish_batches(out_root: str) -> Callable[[DataFrame, int], None]:
-    """Turn raw CSV ping files into messages in the log at ``out_root/messages``."""
-    return csv_batches(publish_batches(out_root))
+    """Turn raw CSV ping files into messages in the log at ``out_root/messages``.
+
+    Keys come from the file's path and the line's number in it, so a file that is
+    read again, in whatever batch, gives the same keys and its messages count as repeats.
+    """
+    return csv_batches(publish_batches(out_root, px.line_key(F.col("source_file"), F.col("line_no"))))
 
 
-def publish_batches(out_root: str) -> Callable[[DataFrame, int], None]:
-    """JSON messages of the clean pings of each batch, appended to the message log in line_id order."""
+def publish_batches(out_root: str, msg_key: Column | None = None) -> Callable[[DataFrame, int], None]:
+    """JSON messages of the clean pings of each batch, appended to the message log in line_id order.
+
+    Rejected lines go to ``out_root/rejects``. The log has the columns of a raw
+    message stream too: ``seq`` is the line id, ``ingest_time`` the time of the batch. ``msg_key``
+    gives the key of a line (default: from its line id).
+    """
+    key = px.message_key(F.col("line_id")) if msg_key is None else msg_key
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        messages = ping_messages(ingest.clean_pings(batch)).sortWithinPartitions("line_id")
-        versioned.append_batch(messages, f"{out_root}/messages", batch_id)
+        lines = _persisted(ingest.classify_lines(batch))
+        rejects = lines.filter(F.col("status").isin(*ingest.LINE_REJECT_REASONS)).select(
+            "line_id", F.col("line").alias("raw"), F.col("status").alias("reason")
+        )
+        versioned.append_batch(rejects, f"{out_root}/rejects", batch_id)
+        messages = lines.filter(F.col("status") == ingest.ACCEPTED).select(
+            "line_id", key.alias("msg_key"), px.encode_ping().alias("value"), F.col("line_id").alias("seq"), F.current_timestamp().alias("ingest_time")
+        )
+        versioned.append_batch(messages.sortWithinPartitions("line_id"), f"{out_root}/messages", batch_id)
+        lines.unpersist()
 
     return handle
 
@@ -304,6 +332,39 @@ def event_time_latest_batches(out_root: str, partitions: int = 16) -> Callable[[
     return handle
 
 
+def silence_service(
+    messages: DataFrame, out_root: str, checkpoint: str, limit: timedelta = silences.LIMIT, trigger: dict | None = None
+) -> StreamingQuery:
+    """Alert when a bus has been silent for more than ``limit``, in the time of the messages' own arrival.
+
+    After each batch, ``out_root/alerts`` has every silence so far, including those
+    that still last, and ``out_root/changes`` what changed: a late message can shorten, split or
+    withdraw an alert. The clock is the latest ``ingest_time`` of any message row,
+    so a silent bus is noticed as soon as others report. The service keeps one row per spell of reports.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist()
+        rows = dedupe.new_deliveries(batch).filter(F.col("value").isNotNull() & (F.col("value") != ""))
+        keyed, _ = msg.rekey(rows)
+        clock = _previous(spark, f"{out_root}/clock", batch_id, "now timestamp", None).union(batch.select(F.max("last_ingest")))
+        versioned.write_version(clock.agg(F.max("now").alias("now")), f"{out_root}/clock", batch_id, keep=KEPT_VERSIONS)
+        now = versioned.read_version(spark, f"{out_root}/clock", batch_id, "now timestamp").select(F.unix_micros("now")).first()[0]
+        known = _previous(spark, f"{out_root}/spells", batch_id, silences.SPELL_DDL, None)
+        spells = silences.join_spells(known.union(silences.message_spells(keyed, limit)), limit)
+        versioned.write_version(spells, f"{out_root}/spells", batch_id, keep=KEPT_VERSIONS)
+        alerts = silences.silences(versioned.read_version(spark, f"{out_root}/spells", batch_id, silences.SPELL_DDL), F.timestamp_micros(F.lit(now)), limit)
+        versioned.write_version(alerts, f"{out_root}/alerts", batch_id, keep=KEPT_VERSIONS)
+        before = _previous(spark, f"{out_root}/alerts", batch_id, silences.SILENCE_DDL, None)
+        after = versioned.read_version(spark, f"{out_root}/alerts", batch_id, silences.SILENCE_DDL)
+        versioned.append_batch(silences.silence_changes(before, after), f"{out_root}/changes", batch_id)
+        batch.unpersist()
+
+    stream = dedupe.first_deliveries(messages, F.max("ingest_time").alias("last_ingest"))
+    return start(stream, handle, checkpoint, trigger, output_mode="update")
+
+
 def read_table(spark: SparkSession, out_root: str, ddl: str = LATEST_DDL) -> DataFrame:
     """The newest committed version of the service's latest-value table."""
     table = versioned.read_version(spark, f"{out_root}/table", schema=ddl)
@@ -442,6 +503,7 @@ def refresh_ticker(
     out_root: str,
     checkpoint: str,
     seconds: int = 5,
+    initial_table: DataFrame | None = None,
 ) -> StreamingQuery:
     """Re-derive ``outputs`` from the newest serving table every ``seconds``, changed or not.
 
@@ -449,16 +511,29 @@ def refresh_ticker(
     driven by Spark's ``rate`` source (one row per second) with a
     processing-time trigger of ``seconds``. Each tick reads the newest
     committed version of the serving table kept by another service at
-    ``serving_root`` and writes every output as version ``tick``.
+    ``serving_root`` and writes every output as version ``tick``. Until that service
+    has committed a table, ``initial_table`` (if given) takes its place.
     """
     ticks = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         state = versioned.read_version(spark, serving_root, schema=SERVING_STATE_DDL)
-        if state is None:
-            return
-        table = serving_view(state)
-        for name, derive in outputs.items():
+        table = initial_table if state is None else serving_view(state)
+        for name, derive in outputs.items() if table is not None else ():
             versioned.write_version(derive(table), f"{out_root}/{name}", batch_id, keep=KEPT_VERSIONS)
 
     return start(ticks, handle, checkpoint, {"processingTime": f"{seconds} seconds"})
+
+
+def await_refresh(ticker: StreamingQuery, timeout: float = 120) -> None:
+    """Wait until a refresh that began after this call is written; raises if the ticker has stopped."""
+    begun = datetime.now(timezone.utc)
+    deadline = time.monotonic() + timeout
+    while time.monotonic() < deadline:
+        if not ticker.isActive:
+            raise RuntimeError(f"the refresh has stopped: {ticker.exception()}")
+        last = ticker.lastProgress
+        if last and "addBatch" in last["durationMs"] and datetime.fromisoformat(last["timestamp"]) >= begun:
+            return
+        time.sleep(0.1)
+    raise TimeoutError(f"no refresh within {timeout} seconds")

@@ -10,13 +10,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from fleetpulse.schemas import CHANGELOG_SCHEMA, MESSAGE_SCHEMA, PING_LINE_SCHEMA
 
+# Services write each batch into a folder of its own; a stream must know that column before the first one.
+_VERSION = StructField("version", LongType())
 
-def _file_stream(spark: SparkSession, folder: str, schema, files_per_batch: int | None) -> DataFrame:
-    reader = spark.readStream.schema(schema)
+
+def _file_stream(spark: SparkSession, folder: str, schema, files_per_batch: int | None, **options: str) -> DataFrame:
+    reader = spark.readStream.schema(schema).options(**options)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
@@ -48,18 +51,29 @@ def message_stream(spark: SparkSession, folder: str, files_per_batch: int | None
     return _file_stream(spark, folder, MESSAGE_SCHEMA, files_per_batch)
 
 
+def message_log_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The ``messages`` folder of a publishing service as a raw message stream.
+
+    Files of a batch that failed halfway vanish and come again, as in ``keyed_log_stream``.
+    """
+    schema = StructType([*MESSAGE_SCHEMA.fields, _VERSION])
+    return _file_stream(spark, folder, schema, files_per_batch, ignoreMissingFiles="true").drop("version")
+
+
 def changelog_stream(spark: SparkSession, folder: str, files_per_batch: int | None = 1) -> DataFrame:
-    """The keyed changelog (``topic_offset, bus_key, value, ingest_time``) as it lands.
+    """The keyed changelog (``topic_offset, bus_key, value, ingest_time``) as it lands."""
+    return _file_stream(spark, folder, CHANGELOG_SCHEMA, files_per_batch)
 
-    ``folder`` may also be the ``keyed-log`` folder of a message service, whose
-    ``seq`` is the offset. That service rewrites the files of a batch that failed
-    halfway, so files that vanished are passed over; their records come again.
+
+def keyed_log_stream(spark: SparkSession, folder: str, files_per_batch: int | None = 1) -> DataFrame:
+    """The ``keyed-log`` folder of a message service as a changelog; ``seq`` is the offset.
+
+    That service rewrites the files of a batch that failed halfway, so files that
+    vanished are passed over. Their records come again in the new files.
     """
-    schema = StructType([*CHANGELOG_SCHEMA.fields, StructField("seq", LongType())])
-    reader = spark.readStream.schema(schema).option("ignoreMissingFiles", "true")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder).select(F.coalesce("topic_offset", "seq").alias("topic_offset"), "bus_key", "value", "ingest_time")
+    schema = StructType([StructField("seq", LongType()), *CHANGELOG_SCHEMA.fields[1:], _VERSION, StructField("partition", IntegerType())])
+    stream = _file_stream(spark, folder, schema, files_per_batch, ignoreMissingFiles="true")
+    return stream.select(F.col("seq").alias("topic_offset"), "bus_key", "value", "ingest_time")
 
 
 def kafka_message_stream(spark: SparkSession, servers: str, topic: str, **options) -> DataFrame:

@@ -3,6 +3,7 @@
 All message keys, bus ids and payloads below are made up for the tests.
 """
 
+import datetime
 import json
 import os
 import tempfile
@@ -269,8 +270,35 @@ def test_the_log_of_a_message_service_feeds_the_serving_table(spark, work):
     land(spark, f"{work}/in", MESSAGE_SCHEMA, MESSAGES)
     state = spark.createDataFrame([], ",".join(f"{c} string" for c in SERVING_COLUMNS))
     _serve(sources.message_stream(spark, f"{work}/in"), services.message_serving_batches(f"{work}/live", state), work)
-    stream = sources.changelog_stream(spark, f"{work}/live/keyed-log")
+    stream = sources.keyed_log_stream(spark, f"{work}/live/keyed-log")
     _run(spark, stream, services.changelog_serving_batches(f"{work}/table", state), f"{work}/cp-table")
     direct = spark_rows(services.read_serving(spark, f"{work}/live"))
     assert len(direct) == 3
     assert_same_rows(spark_rows(services.read_serving(spark, f"{work}/table")), direct)
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 5])
+def test_silence_alerts_are_raised_ended_and_withdrawn(spark, work, files_per_batch):
+    at = lambda minute: ts(0) + datetime.timedelta(minutes=minute)
+    batches = [
+        [(1, "a", payload("1"), at(0)), (2, "b", payload("2"), at(0)), (3, "c", "{broken", at(31))],
+        [(4, "d", payload("2"), at(30)), (5, "b", payload("2"), at(65))],
+        [(6, "e", payload("1"), at(80)), (7, "f", payload("2"), at(60)), (8, None, payload("3"), at(90))],
+        [(9, "g", payload("1"), at(20)), (10, "h", payload("1"), at(55)), (11, "i", payload("1"), at(45))],
+    ]
+    land(spark, f"{work}/in", MESSAGE_SCHEMA, batches[:2])
+    seen = []
+    for rest in (batches[2:3], batches[3:], []):
+        # Each round resumes the service from its checkpoint.
+        stream = sources.message_stream(spark, f"{work}/in", files_per_batch)
+        services.run_to_end(services.silence_service(stream, f"{work}/out", f"{work}/cp"))
+        alerts = services.read_output(spark, f"{work}/out", "alerts").collect()
+        seen.append({(r.bus_key, r.silent_from, r.back_at and r.back_at) for r in alerts})
+        land(spark, f"{work}/in", MESSAGE_SCHEMA, rest, first=2 if rest == batches[2:3] else 3)
+    local = lambda minute: at(minute).astimezone().replace(tzinfo=None)
+    # Bus 2 is quiet for exactly the limit at first, which is no silence; then for longer; then it is back.
+    assert seen[0] == {("1", local(0), None), ("2", local(30), None)}
+    assert seen[1] == {("1", local(0), local(80))}
+    assert seen[2] == set()
+    changes = services.read_appended(spark, f"{work}/out", "changes", "bus_key string, silent_from timestamp, back_at timestamp, change string").collect()
+    assert {r.change for r in changes if r.bus_key == "1"} == {"raised", "ended", "withdrawn"}
