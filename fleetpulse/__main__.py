@@ -27,9 +27,9 @@ import argparse
 import inspect
 import sys
 
-from fleetpulse.plans import ingest_jobs, map_jobs, message_jobs, serving_jobs
+from fleetpulse.plans import history_jobs, ingest_jobs, map_jobs, message_jobs, serving_jobs
 
-JOB_MODULES = [ingest_jobs, message_jobs, serving_jobs, map_jobs]
+JOB_MODULES = [ingest_jobs, message_jobs, serving_jobs, map_jobs, history_jobs]
 
 
 def batch_jobs() -> dict:

@@ -76,6 +76,11 @@ def _pattern_time(text: Column, pattern: str, separators: str) -> Column:
     )
 
 
+def clock_seconds(ts: Column) -> Column:
+    """Whole seconds of a zone-less timestamp since 1970, for differences that no time zone can bend."""
+    return F.unix_date(ts.cast("date")).cast("bigint") * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+
+
 def iso_minute_text(ts: Column) -> Column:
     """Write a zone-less timestamp as ``yyyy-MM-ddTHH:mm``.
 

@@ -23,6 +23,8 @@ DEFAULT_ZOOM = 13
 # Zoom range of the cluster pyramid, and of usable map views.
 PYRAMID_ZOOMS = (10, 16)
 VIEW_ZOOMS = (0, 20)
+# Radius of the sphere on which distances are measured, in metres.
+EARTH_RADIUS_M = 6_371_000.0
 # Density tiers by bus count: a lone bus, then under 10, under 100, and more.
 TIERS = ["single", "blue", "yellow", "red"]
 
@@ -66,6 +68,14 @@ def on_map(lat: Column, lon: Column) -> Column:
     return lat.between(-90.0, 90.0) & lon.between(-180.0, 180.0)
 
 
+def distance_m(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
+    """Great-circle distance in metres between two points given in degrees, exact for near and for opposite points."""
+    phi_a, phi_b = F.radians(lat_a), F.radians(lat_b)
+    h = F.pow(F.sin((phi_b - phi_a) / 2), 2) + F.cos(phi_a) * F.cos(phi_b) * F.pow(F.sin(F.radians(lon_b - lon_a) / 2), 2)
+    h = F.least(h, F.lit(1.0))
+    return F.lit(2 * EARTH_RADIUS_M) * F.atan2(F.sqrt(h), F.sqrt(1 - h))
+
+
 def with_cells(positions, zoom: Column, lat: str = "lat", lon: str = "long"):
     """Add ``px``, ``py``, ``cell_x`` and ``cell_y`` at ``zoom``; drops points off the map."""
     return (

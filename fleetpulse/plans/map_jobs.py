@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions import fields as fx
 from fleetpulse.functions import geo
-from fleetpulse.operators import clusters, greedy, serving, viewports
+from fleetpulse.operators import bunching, clusters, greedy, serving, viewports
 from fleetpulse.sources import tables
 
 
@@ -130,6 +130,12 @@ def bus_staleness_report(spark: SparkSession, base_dir: str, stale_after: int =
     )
 
 
+def route_bunching(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every bus on the map, the nearest other bus of the same route and how far away it is."""
+    routes = tables.bus_state(spark, base_dir).select(F.col("busid").alias("busID"), F.col("routeid").alias("route_id"))
+    return bunching.nearest_on_route(_feed(spark, base_dir).join(routes, "busID"))
+
+
 def greedy_marker_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clusters at the default zoom as a greedy marker clusterer forms them, in bus id order."""
     return greedy.greedy_clusters(_feed(spark, base_dir))

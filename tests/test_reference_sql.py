@@ -2,7 +2,7 @@
 
 import pytest
 
-from fleetpulse.plans import ingest_jobs, map_jobs
+from fleetpulse.plans import history_jobs, ingest_jobs, map_jobs
 from support import assert_same_rows, duck_rows, spark_rows
 
 CASES = [
@@ -33,6 +33,12 @@ CASES = [
     (map_jobs.cluster_drilldown_children, map_jobs.CLUSTER_DRILLDOWN_CHILDREN_SQL),
     (map_jobs.route_positions, map_jobs.ROUTE_POSITIONS_SQL),
     (map_jobs.bus_staleness_report, map_jobs.BUS_STALENESS_REPORT_SQL),
+    (history_jobs.stop_arrival_history, history_jobs.STOP_ARRIVAL_HISTORY_SQL),
+    (history_jobs.route_delay_report, history_jobs.ROUTE_DELAY_REPORT_SQL),
+    (history_jobs.route_headway_report, history_jobs.ROUTE_HEADWAY_REPORT_SQL),
+    (history_jobs.route_paths, history_jobs.ROUTE_PATHS_SQL),
+    (history_jobs.hourly_density_map, history_jobs.HOURLY_DENSITY_MAP_SQL),
+    (history_jobs.next_stop_etas, history_jobs.NEXT_STOP_ETAS_SQL),
 ]
 
 
@@ -41,3 +47,12 @@ CASES = [
 def test_job_matches_reference_sql(spark, request, tables, job, sql):
     base = request.getfixturevalue(tables)
     assert_same_rows(spark_rows(job(spark, base)), duck_rows(base, sql))
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_speeds_match_reference_sql(spark, request, tables):
+    """Speeds pass through sines and roots, whose last digits differ between engines."""
+    base = request.getfixturevalue(tables)
+    got = {(r.route_id, r.hour): (r.legs, r.median_kmh) for r in history_jobs.route_speed_report(spark, base).collect()}
+    expected = {(route, hour): (legs, pytest.approx(speed)) for route, hour, legs, speed in duck_rows(base, history_jobs.ROUTE_SPEED_REPORT_SQL)}
+    assert got == expected
