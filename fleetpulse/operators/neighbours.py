@@ -10,12 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetpulse.session import shared_folder
 
 def with_neighbours(rows: DataFrame, keys: list[str], block: str, order: list[str], columns: list[str]) -> DataFrame:
     """Add ``before`` and ``after``: the ``order`` and ``columns`` of the neighbouring rows of the same ``keys``, or null.
 
     ``block`` must rise with ``order``. Rows that are equal in ``order`` are ordered by ``columns``.
     """
+    shared_folder(rows.sparkSession)
+    rows = rows.checkpoint()
     own = F.struct(*order, *columns)
     in_block = Window.partitionBy(*keys, block).orderBy(own)
     linked = rows.withColumn("_before", F.lag(own).over(in_block)).withColumn("_after", F.lead(own).over(in_block))
