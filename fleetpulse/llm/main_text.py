@@ -4,8 +4,8 @@ Pages of one host share menus, headers, notices and footers. Pages are sorted
 by host and URL path, so a page's nearest neighbour by path lies next to it.
 The text lines of both are aligned by a longest common subsequence, and lines that both have are
 deleted. Elements that can only hold furniture (`nav`, `footer`, forms,
-scripts ...) go in any case, and what stands inside the page's `article` or
-`main` element stays, even if the neighbour quotes it.
+scripts ...) go in any case. Inside the page's `article` or `main` element, paragraphs
+and headings stay even if the neighbour quotes them; shared list items, boxes and table cells go.
 """
 
 from __future__ import annotations
@@ -13,9 +13,9 @@ from __future__ import annotations
 import html
 import re
 from bisect import bisect_left
-from collections import defaultdict, deque
+from collections import Counter, defaultdict, deque
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from itertools import chain
 
 import pyarrow as pa
@@ -33,70 +33,104 @@ BLOCKS = frozenset(
     "address article blockquote body caption center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html legend "
     "li main nav ol p pre section summary table tbody td tfoot th thead tr ul aside dialog menu title".split()
 )
-# Words in an element's class or id that mark furniture.
-FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|menu|nav|navbar|navigation|newsletter|notice|popup|"
-    r"promo|related|replies|share|sharing|sidebar|social|sponsored|subscribe|widget)(?:$|[\s_-])",
-    re.I,
+# Blocks of running text. In an article they stay, whoever else has them.
+PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre figcaption dd dt caption".split())
+# What an open element of this name ends at: a new one of its kind, unless one of the others lies between.
+_ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "td": ({"td", "th"}, {"table"}), "th": ({"td", "th"}, {"table"}), "tr": ({"tr"}, {"table"})}
+# Class names and ids that mark furniture, alone, after a word for a part of the site, or before a word for a container.
+FURNITURE = frozenset(
+    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies consent disqus footer menu nav navbar navigation newsletter notice popup "
+    "promo related replies share sharing sidebar social sponsored subscribe widget".split()
 )
-_TAG = re.compile(r"<!--.*?(?:-->|$)|<![^>]*>|<\?[^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+SITE_PARTS = frozenset("site page main global top bottom primary secondary mobile cookie post article entry user reader".split())
+CONTAINERS = frozenset("area articles bar block body box buttons container content form icons item items banner links list media menu notice posts section signup slot thread widget wrapper".split())
+# An unclosed tag ends where the next one begins, so that no search runs through the whole page.
+_TAG = re.compile(r"<!--.*?(?:-->|$)|<[!?][^<>]*>|<(/?)([a-zA-Z][^\s/<>]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>|</?[a-zA-Z][^<>]*(?=<)", re.S)
 _ADDRESS = r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?(?://([^/?#]*))?([^?#]*)"
 _LABEL = re.compile(r"\b(?:class|id)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _RAW = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "textarea", "title", "noscript", "iframe", "template")}
 
 
 @dataclass
-class Page:
-    """A page's text lines in order, and which of them its main element holds."""
+class Line:
+    """A block of text: whether it lies in the main element, in an element that its name marks as furniture, and is running text."""
 
-    lines: list[str] = field(default_factory=list)
-    main: list[bool] = field(default_factory=list)
+    text: str
+    main: bool
+    marked: bool
+    prose: bool
 
 
-def read_page(source: str) -> Page:
-    """The text lines of a page outside of furniture elements, with character references decoded."""
-    page, held, stack, at = Page(), [], [], 0
-    dropped = main = 0
+def is_furniture(label: str) -> bool:
+    """Whether one of an element's class names or ids marks furniture; `has-sidebar` or `share-prices` do not."""
+    for name in label.lower().split():
+        first, _, rest = name.replace("_", "-").partition("-")
+        if name in FURNITURE or first in SITE_PARTS and rest in FURNITURE or first in FURNITURE and rest in CONTAINERS:
+            return True
+    return False
+
 
-    def close_block() -> None:
-        if line := " ".join(html.unescape("".join(held)).split()):
-            page.lines.append(line)
-            page.main.append(main > 0)
+def read_page(source: str) -> list[Line]:
+    """The text lines of a page outside of furniture elements, with character references decoded."""
+    lines, held, at = [], [], 0
+    # Open elements: name, and whether each is dropped, marked as furniture, or main.
+    stack: list[tuple[str, bool, bool, bool]] = []
+    opened, inside = Counter(), [0, 0, 0]
+
+    def end_block() -> None:
+        if text := " ".join(html.unescape("".join(held)).split()):
+            _, marked, main = inside
+            lines.append(Line(text, main > 0, marked > 0, bool(stack) and stack[-1][0] in PROSE))
         held.clear()
 
+    def close(name: str) -> None:
+        while stack:
+            last, *kinds = stack.pop()
+            opened[last] -= 1
+            for k, own in enumerate(kinds):
+                inside[k] -= own
+            if last == name:
+                return
+
     while tag := _TAG.search(source, at):
-        if not dropped:
+        if not inside[0]:
             held.append(source[at : tag.start()])
         at = tag.end()
         name = (tag[2] or "").lower()
         if name == "br":
             held.append("\n")
         if name in BLOCKS:
-            close_block()
+            end_block()
         if not name or name in EMPTY:
             continue
         if tag[1]:
-            if any(open_name == name for open_name, _, _ in stack):
-                while stack:
-                    open_name, was_dropped, was_main = stack.pop()
-                    dropped, main = dropped - was_dropped, main - was_main
-                    if open_name == name:
-                        break
+            if opened[name]:
+                close(name)
             continue
         if name in _RAW:
             end = _RAW[name].search(source, at)
             at = end.end() if end else len(source)
             continue
+        if name in BLOCKS and stack and stack[-1][0] == "p":
+            close("p")
+        if name in _ENDS and any(opened[own] for own in _ENDS[name][0]):
+            ended, outer = _ENDS[name]
+            last = next((own for own, *_ in reversed(stack) if own in ended or own in outer), None)
+            if last in ended:
+                close(last)
         label = " ".join(a or b or c for a, b, c in _LABEL.findall(tag[3])) if tag[3] else ""
         is_main = name in ("article", "main")
-        is_dropped = name in DROPPED or not is_main and bool(label and FURNITURE.search(label)) or name == "header" and not main
-        if name in BLOCKS or is_dropped or is_main:
-            stack.append((name, is_dropped, is_main))
-            dropped, main = dropped + is_dropped, main + is_main
-    if not dropped:
+        marked = bool(label) and not is_main and name not in ("html", "body") and is_furniture(label)
+        dropped = name in DROPPED or name == "header" and not inside[2]
+        if name in BLOCKS or dropped or marked:
+            stack.append((name, dropped, marked, is_main))
+            opened[name] += 1
+            for k, own in enumerate((dropped, marked, is_main)):
+                inside[k] += own
+    if not inside[0]:
         held.append(source[at:])
-    close_block()
-    return page
+    end_block()
+    return lines
 
 
 def common_lines(own: list[str], other: list[str]) -> set[int]:
@@ -123,12 +157,13 @@ def common_lines(own: list[str], other: list[str]) -> set[int]:
     return out
 
 
-def _article(page: Page, neighbour: Page | None) -> str:
-    """The lines of the main element, or without one all lines that the neighbour does not share."""
-    if any(page.main):
-        return "\n\n".join(line for line, inside in zip(page.lines, page.main) if inside)
-    shared = common_lines(page.lines, neighbour.lines) if neighbour else set()
-    return "\n\n".join(line for k, line in enumerate(page.lines) if k not in shared)
+def _article(page: list[Line], neighbour: list[Line] | None) -> str:
+    """The lines of the main element, or without one all lines, each without what the neighbour shares."""
+    own = [line for line in page if line.main and not line.marked]
+    # An element with the article in it is no furniture, whatever its name.
+    own = own or [line for line in page if line.main] or [line for line in page if not line.marked]
+    shared = common_lines([line.text for line in own], [line.text for line in neighbour]) if neighbour else set()
+    return "\n\n".join(line.text for k, line in enumerate(own) if k not in shared or line.main and line.prose)
 
 
 def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

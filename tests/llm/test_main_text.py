@@ -1,6 +1,10 @@
 """Article extraction on small pages, with and without a main element."""
 
 import random
+import time
+from html.parser import HTMLParser
+
+import pytest
 
 from fleetpulse.llm.main_text import common_lines, extract_main_text, read_page
 
@@ -11,9 +15,9 @@ PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>v
 
 
 def test_article_element():
-    page = read_page(PAGE)
-    assert [line for line, inside in zip(page.lines, page.main) if inside] == ["Fish & chips", "First part", "Second <b> café", "one", "two"]
-    assert page.lines == ["Fish & chips", "First part", "Second <b> café", "one", "two"]
+    page = [line for line in read_page(PAGE) if not line.marked]
+    assert [line.text for line in page if line.main] == ["Fish & chips", "First part", "Second <b> café", "one", "two"]
+    assert [line.text for line in page] == ["Fish & chips", "First part", "Second <b> café", "one", "two"]
 
 
 def test_neighbours_show_shared_lines(spark):
@@ -49,3 +53,70 @@ def test_alignment_is_longest_for_distinct_lines():
         found = [own[k] for k in sorted(common_lines(own, other))]
         assert len(found) == best[-1][-1]
         assert found == [line for line in other if line in found]
+
+
+def extracted(spark, *pages):
+    rows = spark.createDataFrame([(k, f"http://a.org/{k}", source) for k, source in enumerate(pages)], "page_id long, url string, html string")
+    return [r.text for r in extract_main_text(rows).orderBy("page_id").collect()]
+
+
+@pytest.mark.parametrize("source", [
+    '<body class="single has-sidebar"><article><p>Real text</article>',
+    '<div class="content with-sidebar"><article><p>Real text</article></div>',
+    '<article><p class="notice">Note<p>Real text</article>',
+    '<article><p class="share-prices">Real text</p></article>',
+    '<article><p id="social-policy">Real text</p></article>',
+    '<div class="sidebar"><article>Real text</article></div>',
+    '<article><ul><li class="ad">Buy<li>Real text</ul><div class="comments-list">Nice!</div></article>',
+    '<main><p>Real text</p><nav>Menu</nav></main><aside><article>Teaser</article></aside>',
+])
+def test_no_article_is_lost(spark, source):
+    assert extracted(spark, source) == ["Real text"]
+
+
+def test_shared_boxes_inside_the_article_go(spark):
+    page = lambda own: f"<main><div>Sign up now</div><h1>News</h1><p>{own}</p><p>A line that both quote</p><ul><li>Home<li>{own} too</ul></main>"
+    assert extracted(spark, page("One"), page("Two")) == [f"News\n\n{own}\n\nA line that both quote\n\n{own} too" for own in ("One", "Two")]
+
+
+@pytest.mark.parametrize("unit", ["<a ", "<", "</", "<!", "<a \"", "<a '\"", "<div>", "</p>", "<!--", "<p><b>", "&", "<div></p>", "<li>", "<td class='x'"])
+def test_broken_pages_take_no_longer(unit):
+    began = time.monotonic()
+    read_page(unit * (1_000_000 // len(unit)))
+    assert time.monotonic() - began < 5
+
+
+class Plain(HTMLParser):
+    """The headings and paragraphs of a page's article, as the standard library reads them."""
+
+    def __init__(self):
+        super().__init__()
+        self.blocks, self.inside = [], False
+
+    def handle_starttag(self, tag, attrs):
+        self.inside |= tag == "article"
+        if tag in ("p", "h1", "article"):
+            self.blocks.append("")
+        if tag == "br":
+            self.handle_data(" ")
+
+    def handle_endtag(self, tag):
+        self.inside &= tag != "article"
+        if tag in ("p", "h1"):
+            self.blocks.append("")
+
+    def handle_data(self, data):
+        if self.inside and self.blocks:
+            self.blocks[-1] += data
+
+
+@pytest.mark.parametrize("stored", ["sf001", "odd"])
+def test_stored_pages(spark, request, stored):
+    pages = spark.read.parquet(f"{request.getfixturevalue(stored)}/pages.parquet")
+    want = []
+    for r in pages.collect():
+        plain = Plain()
+        plain.feed(r.html or "")
+        plain.close()
+        want.append((r.page_id, "\n\n".join(text for block in plain.blocks if (text := " ".join(block.split())))))
+    assert sorted((r.page_id, r.text) for r in extract_main_text(pages).collect()) == sorted(want)
