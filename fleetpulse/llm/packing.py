@@ -13,6 +13,7 @@ import json
 import os
 from bisect import bisect_left, insort
 from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from fleetpulse.llm.words import slices
 
@@ -49,6 +51,23 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+class Encoder:
+    """Token ids of texts. Very long runs of white space overflow the fast library's word search; they go to the slower one."""
+
+    def __init__(self, path: str):
+        self.path, self.fast = path, load_encoding(path)
+
+    @cached_property
+    def slow(self) -> Tokenizer:
+        return Tokenizer.from_file(self.path)
+
+    def encode(self, text: str) -> list[int]:
+        try:
+            return self.fast.encode(text, allowed_special="all")
+        except ValueError:
+            return self.slow.encode(text, add_special_tokens=False).ids
+
+
 class Windows:
     """A bounded set of open sequences, each a list of pieces `(document, start, ids)`."""
 
@@ -110,13 +129,13 @@ def _packed(path: str, length: int, most_open: int) -> Callable[[Iterator[pa.Rec
         return pa.RecordBatch.from_pydict(columns)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(path)
+        encoder = Encoder(path)
         windows = Windows(length, most_open)
         number = TaskContext.get().partitionId() << 33
         for batch in (part for whole in batches for part in slices(whole, "text")):
             done = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids = np.array([*encoding.encode(text or "", allowed_special="all"), SEPARATOR], "<u4")
+                ids = np.array([*encoder.encode(text or ""), SEPARATOR], "<u4")
                 for start in range(0, len(ids), length):
                     piece = ((doc_id, len(ids)), start, ids[start : start + length])
                     if full := windows.place(piece):

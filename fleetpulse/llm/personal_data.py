@@ -10,6 +10,8 @@ scores anew in every round.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +32,8 @@ _PATTERNS = {
 }
 _TOKEN = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 _BYTE = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9]?)"
+# Matches whose places are counted together.
+_BLOCK = 128
 _SPANS = "array<struct<start:int,end:int,value:string,before:string>>"
 
 
@@ -58,20 +62,42 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _matches(text: Column, pattern: str) -> Column:
-    """All matches of a pattern with their place in the text, counted in characters, and the text between them."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    between = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
+    """All matches of a pattern with their place in the text, counted in characters, and the two words before each.
+
+    Places are counted within blocks of matches first, then the blocks are moved
+    to their own place; so the work stays in proportion to the matches.
+    """
 
     def step(state: Column, pair: Column) -> Column:
         start = state["at"] + F.char_length(pair["between"])
         end = start + F.char_length(pair["found"])
-        before = F.substring_index(F.rtrim(F.translate(F.right(pair["between"], F.lit(200)), "\n\r\t", "   ")), " ", -2)
+        before = F.substring_index(F.rtrim(F.translate(pair["between"], "\n\r\t", "   ")), " ", -2)
         span = F.struct(start.alias("start"), end.alias("end"), pair["found"].alias("value"), before.alias("before"))
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
-    return F.aggregate(F.arrays_zip(between.alias("between"), found.alias("found")), empty, step, lambda state: state["spans"])
+    def moved(block: Column, by: Column) -> Column:
+        return F.transform(block["spans"], lambda span: F.struct((span["start"] + by).alias("start"), (span["end"] + by).alias("end"), span["value"], span["before"]))
+
+    def placed(blocks: Column) -> Column:
+        start = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("all"))
+        places = F.aggregate(blocks, start, lambda state, block: F.struct((state["at"] + block["at"]).alias("at"), F.concat(state["all"], F.array(state["at"])).alias("all")))
+        return F.flatten(F.zip_with(blocks, places["all"], moved))
+
+    def spans(pairs: Column) -> Column:
+        empty = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
+        begins = F.sequence(F.lit(1), F.size(pairs), F.lit(_BLOCK))
+        return F.when(F.size(pairs) > 0, _with(F.transform(begins, lambda begin: F.aggregate(F.slice(pairs, begin, F.lit(_BLOCK)), empty, step)), placed)).otherwise(F.array().cast(_SPANS))
+
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    # What follows the last match has no partner and is left out.
+    between = F.split(text, pattern, -1)
+    return _with(F.struct(found.alias("found"), between.alias("between")), lambda own: _with(F.arrays_zip(F.slice(own["between"], F.lit(1), F.size(own["found"])).alias("between"), own["found"].alias("found")), spans))
 
 
 def _known_spans(text: Column) -> Column:

@@ -13,6 +13,11 @@ def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
 
+def _first(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows with these columns in front."""
+    return rows.select(*columns, *(name for name in rows.columns if name not in columns))
+
+
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document, how many words lie in passages that an earlier document has, and a digest of the rest."""
     kept = repeats.remove_repeated_passages(_table(spark, base_dir, "documents"))
@@ -35,7 +40,8 @@ def benchmark_overlaps(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document, its text statistics and whether the rules and the trained classifier keep it."""
-    return quality.judge_quality(_table(spark, base_dir, "documents"), _table(spark, base_dir, "labels")).drop("text", "lang", "source", "n_chars")
+    judged = quality.judge_quality(_table(spark, base_dir, "documents"), _table(spark, base_dir, "labels")).drop("text", "lang", "source", "n_chars")
+    return _first(judged, "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
 
 
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -65,7 +71,8 @@ def web_archive_captures(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = new_run_folder(spark, "web-archive")
     pages = _table(spark, base_dir, "pages").withColumn("captured_at", F.timestamp_seconds("page_id"))
     web_archive.write_archives(pages, folder)
-    return web_archive.capture_index(web_archive.read_archives(spark, folder)).drop("run")
+    captures = web_archive.capture_index(web_archive.read_archives(spark, folder)).drop("run")
+    return _first(captures, "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def without_recurring_lines(spark: SparkSession, base_dir: str) -> DataFrame:

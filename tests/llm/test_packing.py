@@ -41,3 +41,11 @@ def test_round_trip(tokenizer, spark, odd, length, open_windows):
 
 def test_no_documents(spark):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_very_long_white_space(tokenizer, spark):
+    texts = {1: "a" + " " * 1_000_000 + "b", 2: "\n" * 700_000, 3: "short"}
+    pieces = pack_documents(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).toPandas().sort_values(["doc_id", "start"])
+    for doc_id, text in texts.items():
+        ids = np.frombuffer(b"".join(pieces.ids[pieces.doc_id == doc_id]), "<u4").tolist()
+        assert ids == [*tokenizer.encode(text, add_special_tokens=False).ids, 0]

@@ -49,3 +49,11 @@ def test_patterns_lead_to_identifiers_of_unknown_form(spark):
     assert not any(value in ("1999a", "0x.") for *_, value in new)
     assert len(got) == len(rows)
     assert find_personal_data(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_long_lists_of_numbers(spark):
+    text = "12 34.5 " * 130_000 + "me@x.org 1.2.3.4"
+    [row] = find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert [(s.start, s.end, s.kind, s.value) for s in row.spans if s.kind != "card"] == [
+        (len(text) - 16, len(text) - 8, "email", "me@x.org"), (len(text) - 7, len(text), "ip", "1.2.3.4"),
+    ]
