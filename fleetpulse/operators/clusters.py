@@ -112,9 +112,14 @@ def bus_cells(positions: DataFrame, zoom: int = geo.DEFAULT_ZOOM) -> DataFrame:
     return place(positions, zoom).select("busID", "px", "py", "cell_x", "cell_y")
 
 
-def all_zoom_cells(positions: DataFrame, zooms: tuple[int, int] = geo.VIEW_ZOOMS) -> DataFrame:
-    """Each position placed at every zoom in ``zooms`` (one row per position and zoom)."""
-    levels = positions.withColumn("_zoom", F.explode(F.sequence(F.lit(zooms[0]), F.lit(zooms[1]))))
+def used_levels(rows: DataFrame, level: str):
+    """The different values of ``level``, at most one per zoom, as an array within a query over other rows."""
+    return F.coalesce(rows.agg(F.array_sort(F.collect_set(F.col(level).cast("int")))).scalar(), F.array().cast("array<int>"))
+
+
+def zoom_cells(positions: DataFrame, cells: DataFrame) -> DataFrame:
+    """Each position placed at every zoom that ``cells`` has (one row per position and zoom)."""
+    levels = positions.withColumn("_zoom", F.explode(used_levels(cells, "zoom")))
     return place(levels, F.col("_zoom")).drop("_zoom")
 
 
@@ -137,10 +142,11 @@ def cluster_members(positions: DataFrame, views: DataFrame) -> DataFrame:
     """Buses inside the clicked cell of every ``cluster_click`` view.
 
     An equi-join on ``(zoom, cell_x, cell_y)``: positions are placed at every
-    view zoom, so no pair of rows is compared outside its cell.
+    clicked zoom, so no pair of rows is compared outside its cell.
     """
-    placed = all_zoom_cells(positions).select("zoom", "cell_x", "cell_y", "busID", "long", "lat")
-    return clicked_cells(views).join(placed, ["zoom", "cell_x", "cell_y"]).select(
+    clicked = clicked_cells(views)
+    placed = zoom_cells(positions, clicked).select("zoom", "cell_x", "cell_y", "busID", "long", "lat")
+    return clicked.join(placed, ["zoom", "cell_x", "cell_y"]).select(
         "view_id", "zoom", "cell_x", "cell_y", "busID", "long", "lat"
     )
 

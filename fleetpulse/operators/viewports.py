@@ -3,7 +3,7 @@
 Finding the buses inside each view is a range join. Instead of comparing every
 view with every bus, both sides are put on a tile grid and equi-joined on the
 tile: each view picks a tile level at which its viewport spans at most two
-tiles per axis, and each bus is placed on its tile at every level. Tile
+tiles per axis, and each bus is placed on its tile at every level that a view uses. Tile
 numbers are computed with the same monotone functions on both sides (and
 clamped to the map), so a bus inside a view's bounds always lands in one of
 the view's tiles; the exact bounds test then runs only on those candidates.
@@ -17,11 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions import geo
-from fleetpulse.operators.clusters import cluster_cells, place
+from fleetpulse.operators.clusters import cluster_cells, place, used_levels
 from fleetpulse.operators.serving import position_list
 
 TILE_PX = 256
-MAX_TILE_LEVEL = geo.VIEW_ZOOMS[1]
 
 
 def viewport_bounds(views: DataFrame) -> DataFrame:
@@ -72,8 +71,8 @@ def _view_tiles(bounds: DataFrame) -> DataFrame:
     )
 
 
-def _position_tiles(positions: DataFrame) -> DataFrame:
-    levels = positions.withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(MAX_TILE_LEVEL))))
+def _position_tiles(positions: DataFrame, tiles: DataFrame) -> DataFrame:
+    levels = positions.withColumn("_level", F.explode(used_levels(tiles, "_level")))
     lv = F.col("_level")
     return levels.withColumn("_tx", _tile_x(F.col("long"), lv)).withColumn("_ty", _tile_y(F.col("lat"), lv))
 
@@ -81,7 +80,7 @@ def _position_tiles(positions: DataFrame) -> DataFrame:
 def visible_positions(positions: DataFrame, bounds: DataFrame) -> DataFrame:
     """``view_id, zoom, busID, long, lat`` for every usable view and every bus inside its bounds."""
     tiles = _view_tiles(bounds)
-    candidates = _position_tiles(positions).join(tiles, ["_level", "_tx", "_ty"])
+    candidates = _position_tiles(positions, tiles).join(tiles, ["_level", "_tx", "_ty"])
     inside = F.col("lat").between(F.col("south"), F.col("north")) & F.col("long").between(
         F.col("west"), F.col("east")
     )
