@@ -24,25 +24,41 @@ from pyspark.sql import functions as F
 from fleetpulse.llm.linear import LinearModel, Part, feature_shares, train
 from fleetpulse.llm.words import ALPHANUMERIC_LOWER, LINES, Words, find_words, scrambled, slices, text_bytes, word_hashes
 
-# Customary wordings of each licence family's notice.
+# Customary wordings of each licence family's notice. Any number stands for all numbers.
 NOTICES = {
-    "agpl": ["under the terms of the GNU Affero General Public License", "licensed under the AGPL version 3"],
-    "apache": ["Licensed under the Apache License, Version 2.0", "released under the Apache 2.0 license"],
-    "bsd": ["Use of this source code is governed by a BSD-style license", "Redistribution and use in source and binary forms, with or without modification, are permitted", "released under the BSD license"],
-    "cc-by": ["licensed under a Creative Commons Attribution 4.0 International License", "Licensed under CC BY 4.0"],
-    "cc-by-nc": ["licensed under a Creative Commons Attribution-NonCommercial 4.0 International License", "Licensed under CC BY-NC 4.0"],
-    "cc-by-sa": ["licensed under a Creative Commons Attribution-ShareAlike 4.0 International License", "Licensed under CC BY-SA 4.0"],
-    "cc0": ["dedicated to the public domain under CC0 1.0 Universal", "released into the public domain"],
-    "gpl": ["under the terms of the GNU General Public License", "licensed under the GNU General Public License, version 3", "licensed under the GPL version 2"],
-    "lgpl": ["under the terms of the GNU Lesser General Public License", "licensed under the LGPL version 2.1"],
-    "mit": ["Released under the MIT License", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
-    "mpl": ["subject to the terms of the Mozilla Public License, v. 2.0", "licensed under the MPL 2.0"],
+    "agpl": ["under the terms of the GNU Affero General Public License", "licensed under the AGPL version 3", "the GNU Affero General Public License", "the GNU AGPL", "under AGPL"],
+    "apache": ["Licensed under the Apache License, Version 2.0", "released under the Apache 2.0 license", "the Apache License", "the Apache 2.0 license", "under Apache 2.0"],
+    "bsd": ["Use of this source code is governed by a BSD-style license", "Redistribution and use in source and binary forms, with or without modification, are permitted", "released under the BSD license", "the BSD license", "a BSD license", "BSD 3-Clause license"],
+    "cc-by": ["licensed under a Creative Commons Attribution 4.0 International License", "Licensed under CC BY 4.0", "Creative Commons Attribution 4.0", "CC BY 4.0"],
+    "cc-by-nc": ["licensed under a Creative Commons Attribution-NonCommercial 4.0 International License", "Licensed under CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0", "CC BY-NC 4.0"],
+    "cc-by-sa": ["licensed under a Creative Commons Attribution-ShareAlike 4.0 International License", "Licensed under CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0", "CC BY-SA 4.0"],
+    "cc0": ["dedicated to the public domain under CC0 1.0 Universal", "released into the public domain", "CC0 1.0 Universal", "in the public domain", "under CC0"],
+    "gpl": ["under the terms of the GNU General Public License", "licensed under the GNU General Public License, version 3", "licensed under the GPL version 2", "the GNU General Public License", "the GNU GPL", "under the GPL", "GPL version 3"],
+    "lgpl": ["under the terms of the GNU Lesser General Public License", "licensed under the LGPL version 2.1", "the GNU Lesser General Public License", "the GNU LGPL", "under the LGPL"],
+    "mit": ["Released under the MIT License", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software", "the MIT License", "an MIT license", "under MIT"],
+    "mpl": ["subject to the terms of the Mozilla Public License, v. 2.0", "licensed under the MPL 2.0", "the Mozilla Public License", "the MPL 2.0", "under MPL 2.0"],
     "proprietary": ["All rights reserved", "may not be reproduced or distributed without prior written permission"],
 }
+# Lines that are a notice only if nothing else stands in them.
+TITLES = {
+    "agpl": ["GNU Affero General Public License", "SPDX-License-Identifier: AGPL-3.0-only"],
+    "apache": ["Apache License", "Apache License Version 2.0", "SPDX-License-Identifier: Apache-2.0"],
+    "bsd": ["BSD 3-Clause License", "The BSD License", "SPDX-License-Identifier: BSD-3-Clause"],
+    "cc-by": ["Creative Commons Attribution 4.0 International", "SPDX-License-Identifier: CC-BY-4.0"],
+    "cc-by-nc": ["Creative Commons Attribution-NonCommercial 4.0 International", "SPDX-License-Identifier: CC-BY-NC-4.0"],
+    "cc-by-sa": ["Creative Commons Attribution-ShareAlike 4.0 International", "SPDX-License-Identifier: CC-BY-SA-4.0"],
+    "cc0": ["CC0 1.0 Universal", "SPDX-License-Identifier: CC0-1.0"],
+    "gpl": ["GNU General Public License", "GNU General Public License Version 3", "SPDX-License-Identifier: GPL-3.0-or-later"],
+    "lgpl": ["GNU Lesser General Public License", "SPDX-License-Identifier: LGPL-2.1-only"],
+    "mit": ["MIT License", "The MIT License", "SPDX-License-Identifier: MIT"],
+    "mpl": ["Mozilla Public License", "Mozilla Public License Version 2.0", "SPDX-License-Identifier: MPL-2.0"],
+}
 NONE = "none"
 SAMPLE_PARAGRAPHS = 2000
 LEAST_PROBABILITY = 0.5
 LEAST_COMMON = 0.7
+# Words that a title's line may have besides it.
+TITLE_ROOM = 3
 # Words in a window, and from one window to the next: every run of 5 and of 17 words lies in one whole.
 WINDOWS = ((8, 4), (24, 8))
 
@@ -90,7 +106,8 @@ def _passages(lines: Words, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _varied(notice: str, ordinary: list[str], rng: random.Random) -> str:
     """A notice as it may stand in a text: some words lost, other text around it."""
-    words = [word for word in notice.split() if rng.random() > 0.05]
+    notice = re.sub(r"\d+", lambda _: str(rng.randrange(1, 6)), notice)
+    words = [word for word in notice.split() if rng.random() > 0.05 or len(notice) < 30]
     around = rng.choice(ordinary).split() if ordinary else []
     cut = rng.randrange(min(len(around), 12) + 1)
     before = ["Copyright", "(c)", str(rng.randrange(1990, 2030)), *around[:2]] if rng.random() < 0.3 else around[:cut] if rng.random() < 0.4 else []
@@ -98,29 +115,34 @@ def _varied(notice: str, ordinary: list[str], rng: random.Random) -> str:
 
 
 def train_licence_model(docs: DataFrame, sample_paragraphs: int = SAMPLE_PARAGRAPHS) -> LinearModel:
-    """Learn the families from varied notices, and `none` from at most `sample_paragraphs` paragraphs of the corpus."""
-    paragraphs = docs.where("text is not null").select(F.explode(F.split("text", "\n")).alias("line")).where("trim(line) != ''")
-    ordinary = [row.line[:2000] for row in paragraphs.limit(sample_paragraphs).collect()]
+    """Learn the families from varied notices, and `none` from at most `sample_paragraphs` lines of the corpus, those with the smallest hashes."""
+    lines = docs.where("text is not null").select("doc_id", F.explode(F.split("text", "\n")).alias("line")).where("trim(line) != ''")
+    ordinary = [row.line for row in lines.orderBy(F.xxhash64("doc_id", "line"), "line").limit(sample_paragraphs).collect()]
     known = [_pairs(notice) for own in NOTICES.values() for notice in own]
     ordinary = [line for line in ordinary if not any(len(pairs & _pairs(line)) >= 0.5 * len(pairs) for pairs in known)]
     rng = random.Random(1)
     examples = [(line, 0) for line in ordinary + ["the license of a driver", "public notice", "rights and duties", "a free copy of the book"] * 5]
-    for family, own in enumerate(NOTICES.values(), 1):
-        examples += [(_varied(rng.choice(own), ordinary, rng), family) for _ in range(100)]
+    for number, (family, own) in enumerate(NOTICES.items(), 1):
+        examples += [(_varied(rng.choice(own), ordinary, rng), number) for _ in range(150)]
+        examples += [(_varied(title, [], rng), number) for title in TITLES.get(family, []) for _ in range(10)]
     rng.shuffle(examples)
     examples = [(line, family) for line, family in examples if line.strip()]
     parts = _training_parts(pa.array([line.replace("\n", " ") for line, _ in examples]))
     return train(feature_shares(parts), np.array([family for _, family in examples]), 2 << _BITS, len(NOTICES) + 1)
 
 
+def _tokens(text: str) -> list[str]:
+    return ["0" if token.isdigit() else token for token in re.findall(r"[^\W\d]+|\d+", text.lower())]
+
+
 def _pairs(text: str) -> set[tuple[str, str]]:
-    words = re.findall(r"\w+", text.lower())
+    words = _tokens(text)
     return set(zip(words, words[1:]))
 
 
 def _place(words: Words, begin: int, end: int, notices: list[set[tuple[str, str]]]) -> tuple[int, int] | None:
     """First and last word (exclusive) of what a passage has of a notice, if it has most of its word pairs."""
-    tokens = [(token, k) for k in range(begin, end) for token in re.findall(r"\w+", words.data[words.starts[k] : words.ends[k]].tobytes().decode().lower())]
+    tokens = [(token, k) for k in range(begin, end) for token in _tokens(words.data[words.starts[k] : words.ends[k]].tobytes().decode())]
     pairs = [((one, two), k, after) for (one, k), (two, after) in zip(tokens, tokens[1:])]
     for notice in notices:
         common = [(pair, k, after) for pair, k, after in pairs if pair in notice]
@@ -132,11 +154,13 @@ def _place(words: Words, begin: int, end: int, notices: list[set[tuple[str, str]
 def _marked(model: LinearModel) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     families = list(NOTICES)
     known = {family: [_pairs(notice) for notice in own] for family, own in NOTICES.items()}
+    titles = {family: [_pairs(title) for title in own] for family, own in TITLES.items()}
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, "text")):
             lines, words, first, hashed, pairs = _read(batch.column("text"))
             begins, ends = _passages(lines, first)
+            n_lines = int((np.diff(first) > 0).sum())
             chances = model.range_probabilities([(hashed, begins, ends), (pairs, np.minimum(begins, len(pairs)), ends - 1)])
             best = chances[:, 1:].argmax(axis=1)
             likely = np.flatnonzero(chances[:, 0] <= 1 - LEAST_PROBABILITY)
@@ -144,7 +168,9 @@ def _marked(model: LinearModel) -> Callable[[Iterator[pa.RecordBatch]], Iterator
             # Of passages that show the same words as a notice, the most probable one decides.
             for k in likely[np.argsort(-chances[likely, 1 + best[likely]], kind="stable")].tolist():
                 family = families[best[k]]
-                place = _place(words, int(begins[k]), int(ends[k]), known[family])
+                begin, end = int(begins[k]), int(ends[k])
+                short = [title for title in titles.get(family, []) if k < n_lines and end - begin <= len(title) + 1 + TITLE_ROOM]
+                place = _place(words, begin, end, known[family] + short)
                 if place and not taken[slice(*place)].any():
                     taken[slice(*place)] = True
                     line = int(np.searchsorted(first, place[0], "right")) - 1

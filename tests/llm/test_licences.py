@@ -39,3 +39,23 @@ def test_notices_inside_long_lines_and_wrapped_ones(spark, sf001):
     docs = spark.createDataFrame([*texts.items(), *((100 + r.doc_id, r.text) for r in stored)], "doc_id long, text string")
     got = {r.doc_id: [(n.paragraph, n.family) for n in r.notices] for r in find_licence_notices(docs).where("doc_id < 100").collect()}
     assert got == {1: [(0, "mit")], 2: [(1, "lgpl")], 3: [(0, "proprietary"), (0, "apache")], 4: []}
+
+
+def test_wordings_that_training_does_not_have(spark, sf001):
+    """Each notice stands in a paragraph of its own between ordinary ones."""
+    wordings = {
+        "This software is distributed under the MIT license": "mit", "MIT License": "mit", "You may use this code under the terms of the MIT License.": "mit",
+        "Text is available under CC BY-SA 3.0": "cc-by-sa", "licensed under CC BY-SA 3.0": "cc-by-sa", "Shared with you under a Creative Commons Attribution 2.5 licence": "cc-by",
+        "Photos: CC BY-NC 2.0": "cc-by-nc", "GNU GENERAL PUBLIC LICENSE": "gpl", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991": "gpl",
+        "This program is free software under the GNU General Public License as published": "gpl", "SPDX-License-Identifier: Apache-2.0": "apache", "// SPDX-License-Identifier: MIT": "mit",
+        "The library is covered by the Apache License, version 2.0": "apache", "This package uses the Mozilla Public License 2.0": "mpl", "Distributed under the BSD license, see LICENSE": "bsd",
+        "The docs are in the public domain": "cc0", "Covered by the GNU Lesser General Public License v2.1 or later": "lgpl", "offered under the GNU Affero General Public License": "agpl",
+        "You can copy it under the GPL version 2 or later": "gpl", "(c) 2019 Example Ltd. All rights reserved worldwide": "proprietary",
+    }
+    stored = [r.text for r in spark.read.parquet(f"{sf001}/documents.parquet").orderBy("doc_id").collect() if "icen" not in r.text and "reserved" not in r.text]
+    rows = [(k, f"{stored[k]}\n\n{wording}\n\n{stored[k + 1]}") for k, wording in enumerate(wordings)]
+    docs = spark.createDataFrame(rows + [(100 + k, text) for k, text in enumerate(stored)], "doc_id long, text string")
+    got = {r.doc_id: [n.family for n in r.notices] for r in find_licence_notices(docs).collect()}
+    missed = [(wording, got[k]) for k, (wording, family) in enumerate(wordings.items()) if got[k] != [family]]
+    assert len(missed) <= 0.1 * len(wordings), missed
+    assert not any(got[100 + k] for k in range(len(stored)))
