@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions import fields as fx
 from fleetpulse.functions import payloads as px
-from fleetpulse.operators.latest import latest_by
+from fleetpulse.operators.latest import DEFAULT_BLOCK_WIDTH, latest_by
+from fleetpulse.operators.neighbours import with_neighbours
 from fleetpulse.schemas import SERVING_COLUMNS
 
 SERVING_VALUE_COLUMNS = SERVING_COLUMNS[1:]
@@ -62,7 +63,7 @@ def classify_records(records: DataFrame) -> DataFrame:
     return (
         px.with_payload(records).withColumn("reason", reason)
         .withColumn("kind", kind)
-        .select("topic_offset", "bus_key", "value", "kind", "reason", *serving_row(F.col("_fields"), F.col("_bus_id")))
+        .select(*records.columns, "kind", "reason", *serving_row(F.col("_fields"), F.col("_bus_id")))
     )
 
 
@@ -156,6 +157,43 @@ def table_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return joined.select("busid", change.alias("change")).filter(F.col("change").isNotNull())
 
 
+def _content(row_columns: list[str] = SERVING_VALUE_COLUMNS):
+    """A row's content in a form that is equal for equal rows: numbers by value, all else as exact text."""
+    parts = []
+    for name in row_columns:
+        number = fx.decimal_value(F.col(name)) + F.lit(0.0) if name in NUMERIC_SERVING_COLUMNS else F.lit(None).cast("double")
+        parts.append(F.coalesce(F.concat(F.lit("number "), number.cast("string")), F.concat(F.lit("text "), F.col(name)), F.lit("null")))
+    return F.array(*parts)
+
+
+def table_versions(state: DataFrame, changelog: DataFrame, block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
+    """Every version of every serving-table row, with the records that began and ended it.
+
+    Each bus's updates and tombstones follow ``state`` one by one in offset order.
+    An update that changes nothing begins no version. ``from_offset`` is null for rows that stood in ``state``,
+    ``to_offset`` for those that still stand. A bus's records are compared in blocks of ``block_width`` offsets.
+    """
+    classified = classify_records(changelog.select("topic_offset", "bus_key", "value", "ingest_time").distinct())
+    is_delete = F.col("kind") == "tombstone"
+    changes = classified.filter(F.col("kind").isin("update", "tombstone")).select(
+        F.when(is_delete, F.col("bus_key")).otherwise(F.col("busid")).alias("busid"), "topic_offset", "ingest_time", is_delete.alias("deleted"), *SERVING_VALUE_COLUMNS
+    )
+    first = state.select("busid", F.lit(-1).cast("bigint").alias("topic_offset"), F.lit(None).cast("timestamp").alias("ingest_time"), F.lit(False).alias("deleted"), *SERVING_VALUE_COLUMNS)
+    rows = first.unionByName(changes).withColumn("block", F.floor(F.col("topic_offset") / F.lit(block_width))).withColumn("content", _content())
+    linked = with_neighbours(rows, ["busid"], "block", ["topic_offset"], ["deleted", "content"])
+    stood = F.coalesce(~F.col("before.deleted"), F.lit(False))
+    changed = F.when(F.col("deleted"), stood).otherwise(~stood | (F.col("before.content") != F.col("content")))
+    linked = with_neighbours(linked.filter(changed).select(*rows.columns), ["busid"], "block", ["topic_offset"], ["ingest_time"])
+    return linked.filter(~F.col("deleted")).select(
+        "busid",
+        F.when(F.col("topic_offset") >= 0, F.col("topic_offset")).alias("from_offset"),
+        F.col("after.topic_offset").alias("to_offset"),
+        F.col("ingest_time").alias("from_time"),
+        F.col("after.ingest_time").alias("to_time"),
+        *SERVING_VALUE_COLUMNS,
+    )
+
+
 def key_mismatches(changelog: DataFrame) -> DataFrame:
     """Accepted updates whose record key is null or names another bus than the payload."""
     classified = classify_records(distinct_records(changelog))

@@ -46,6 +46,11 @@ def serving_table_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return cl.table_changes(tables.bus_state(spark, base_dir), table)
 
 
+def serving_table_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the map showed for a bus at any moment: every version of every serving-table row."""
+    return cl.table_versions(tables.bus_state(spark, base_dir), tables.bus_changelog(spark, base_dir))
+
+
 def changelog_key_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accepted records whose key names another bus than their payload."""
     return cl.key_mismatches(tables.bus_changelog(spark, base_dir))
