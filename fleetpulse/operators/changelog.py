@@ -202,6 +202,18 @@ def key_mismatches(changelog: DataFrame) -> DataFrame:
     ).select("topic_offset", "bus_key", F.col("busid").alias("payload_bus_id"))
 
 
+def needed_records(changelog: DataFrame) -> DataFrame:
+    """The records that a rebuild or a sync from the log can still need, each once and unchanged.
+
+    These are the last record of every key, and the update or tombstone that decides each bus of the serving table,
+    which for updates follows the payload's bus id. Both tables come out the same from them, also when later records follow.
+    """
+    last = changelog.filter(F.col("bus_key").isNotNull()).groupBy("bus_key").agg(F.max("topic_offset").alias("topic_offset"))
+    deciding = applicable_records(classify_records(changelog.select("topic_offset", "bus_key", "value")))
+    kept = last.select("topic_offset").union(deciding.select("topic_offset")).distinct()
+    return changelog.select("topic_offset", "bus_key", "value", "ingest_time").join(kept, "topic_offset", "left_semi").distinct()
+
+
 def rebuild_latest(changelog: DataFrame) -> DataFrame:
     """Replay the keyed log: the last record of every key, minus keys whose last record is a tombstone."""
     records = changelog.filter(F.col("bus_key").isNotNull())

@@ -13,9 +13,13 @@ older ones that it wrote itself since it started.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 _MARKER = "_SUCCESS"
+# Merged batches of an appended table; streams that watch the table's folder pass over names with an underscore.
+_MERGED = "_merged"
 # Versions of each table that this process has written and not removed.
 _written: dict[str, list[int]] = {}
 
@@ -117,9 +121,22 @@ def append_batch(df: DataFrame, root: str, batch_id: int) -> bool:
     return write_version(df, root, batch_id)
 
 
+def merge_appended(spark: SparkSession, root: str, schema, reduce: Callable[[DataFrame], DataFrame], order: str) -> None:
+    """Replace all batches committed so far by one merged folder with the rows that ``reduce`` keeps, in few files.
+
+    Later batches are read after it, so a writer can go on appending and readers see
+    every row once. Until the merged folder has its marker, the old batches count; a stopped merge leaves them
+    whole. The old folders stay on disk for readers that have begun on them. ``order`` is the column by which files are cut.
+    """
+    last = latest_version(spark, root)
+    if last is not None:
+        rows = reduce(read_appended(spark, root, schema))
+        write_version(rows.repartitionByRange(order).sortWithinPartitions(order), f"{root}/{_MERGED}", last)
+
+
 def read_appended(spark: SparkSession, root: str, schema) -> DataFrame:
-    """All committed batch folders of an appended table."""
-    versions = committed_versions(spark, root)
-    if not versions:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[version_path(root, v) for v in versions])
+    """All committed batches of an appended table, those merged so far in their merged form."""
+    merged = latest_version(spark, f"{root}/{_MERGED}")
+    paths = [] if merged is None else [version_path(f"{root}/{_MERGED}", merged)]
+    paths += [version_path(root, v) for v in committed_versions(spark, root) if merged is None or v > merged]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)

@@ -237,10 +237,14 @@ def decode_batches(out_root: str) -> Callable[[DataFrame, int], None]:
     return handle
 
 
-def _keyed(batch: DataFrame, out_root: str, batch_id: int, partitions: int) -> DataFrame:
-    """Re-key a batch, quarantine its rejects and append it to the keyed log (the changelog)."""
-    keyed, rejects = msg.rekey(batch)
-    keyed = keyed.select("seq", "bus_key", "value").persist()
+def _keyed(batch: DataFrame, out_root: str, batch_id: int, partitions: int) -> tuple[DataFrame, DataFrame]:
+    """Re-key a batch, quarantine its rejects and append it to the keyed log (the changelog).
+
+    Returns the keyed messages, and the parsed rows they come from, which the caller must unpersist.
+    """
+    rows = _persisted(msg.keyed_or_rejected(batch))
+    keyed = rows.filter(F.col("reason").isNull()).select("seq", "bus_key", "value")
+    rejects = rows.filter(F.col("reason").isNotNull()).select("seq", F.col("value").alias("raw"), "reason")
     versioned.append_batch(rejects, f"{out_root}/rejects", batch_id)
     log_root = f"{out_root}/keyed-log"
     target = versioned.version_path(log_root, batch_id)
@@ -253,14 +257,14 @@ def _keyed(batch: DataFrame, out_root: str, batch_id: int, partitions: int) -> D
             .partitionBy("partition")
             .parquet(target)
         )
-    return keyed
+    return keyed, rows
 
 
 def rekey_batches(out_root: str, partitions: int = 16) -> Callable[[DataFrame, int], None]:
     """Append each batch's keyed messages to ``out_root/keyed-log``, partitioned by bus, in seq order."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _keyed(batch, out_root, batch_id, partitions).unpersist()
+        _keyed(batch, out_root, batch_id, partitions)[1].unpersist()
 
     return handle
 
@@ -293,13 +297,13 @@ def latest_batches(out_root: str, partitions: int = 16) -> Callable[[DataFrame,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        keyed = _keyed(batch, out_root, batch_id, partitions)
+        keyed, parsed = _keyed(batch, out_root, batch_id, partitions)
         changed = latest_by(keyed, "bus_key", ["seq"], ["value"]).select("bus_key", "seq", "value")
         versioned.append_batch(changed, f"{out_root}/updates", batch_id)
         prev = _previous(spark, f"{out_root}/table", batch_id, LATEST_DDL, None)
         merged = latest_by(prev.unionByName(changed), "bus_key", ["seq"], ["value"])
         versioned.write_version(merged.select("bus_key", "seq", "value"), f"{out_root}/table", batch_id, keep=KEPT_VERSIONS)
-        keyed.unpersist()
+        parsed.unpersist()
 
     return handle
 
@@ -313,7 +317,7 @@ def event_time_latest_batches(out_root: str, partitions: int = 16) -> Callable[[
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        keyed = _keyed(batch, out_root, batch_id, partitions)
+        keyed, parsed = _keyed(batch, out_root, batch_id, partitions)
         timed = keyed.withColumn(
             "event_time", fx.iso_minute_time(msg.payload_time("value"))
         ).filter(F.col("event_time").isNotNull())
@@ -327,7 +331,7 @@ def event_time_latest_batches(out_root: str, partitions: int = 16) -> Callable[[
         ).drop("_prev_seq")
         versioned.append_batch(changes, f"{out_root}/updates", batch_id)
         versioned.write_version(merged, f"{out_root}/table", batch_id, keep=KEPT_VERSIONS)
-        keyed.unpersist()
+        parsed.unpersist()
 
     return handle
 
@@ -424,9 +428,9 @@ def message_serving_batches(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        keyed = _keyed(batch, out_root, batch_id, partitions)
+        keyed, parsed = _keyed(batch, out_root, batch_id, partitions)
         records = keyed.select(F.col("seq").alias("topic_offset"), "bus_key", "value")
-        classified = cl.classify_records(records)
+        classified = _persisted(cl.classify_records(records))
         rejects = classified.filter(F.col("kind") == "reject").select(
             F.col("topic_offset").alias("seq"), F.col("value").alias("raw"), "reason"
         )
@@ -436,7 +440,8 @@ def message_serving_batches(
         )
         prev = _previous(spark, f"{out_root}/serving", batch_id, SERVING_STATE_DDL, initial_serving_state(initial_table))
         _commit_serving(spark, out_root, batch_id, prev, changes, outputs)
-        keyed.unpersist()
+        classified.unpersist()
+        parsed.unpersist()
 
     return handle
 
