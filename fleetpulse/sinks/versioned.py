@@ -9,19 +9,30 @@ micro-batch (same batch id, same version) leave the table unchanged.
 
 Old versions stay, unless the writer names how many to keep; it then removes
 older ones that it wrote itself since it started.
+
+A log that a service appends to for months is merged as it grows (``append_merged``):
+ten batches become one folder, ten of those a larger one, and so on. Readers open a
+few folders for each power of ten, and a row is rewritten once for each.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 
 _MARKER = "_SUCCESS"
 # Merged batches of an appended table; streams that watch the table's folder pass over names with an underscore.
 _MERGED = "_merged"
+# Folders of ten batches (tier 1), a hundred (tier 2) and so on.
+_TIER = "_tier-"
+FAN = 10
 # Versions of each table that this process has written and not removed.
 _written: dict[str, list[int]] = {}
+# Folders of each log that this process has written and since merged, to be removed after the next merge.
+_replaced: dict[str, list[str]] = {}
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -49,15 +60,15 @@ def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/version={int(version):012d}"
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Versions of the table at ``root`` whose write completed, in ascending order."""
+def committed_versions(spark: SparkSession, root: str, wanted: Callable[[int], bool] = lambda version: True) -> list[int]:
+    """Versions of the table at ``root`` whose write completed, in ascending order; only ``wanted`` ones are looked at."""
     fs, jroot = _fs_path(spark, root)
     if not fs.exists(jroot):
         return []
     versions = []
     for status in fs.listStatus(jroot):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("version="):
+        if status.isDirectory() and name.startswith("version=") and wanted(int(name.split("=", 1)[1])):
             marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), _MARKER)
             if fs.exists(marker):
                 versions.append(int(name.split("=", 1)[1]))
@@ -121,22 +132,100 @@ def append_batch(df: DataFrame, root: str, batch_id: int) -> bool:
     return write_version(df, root, batch_id)
 
 
-def merge_appended(spark: SparkSession, root: str, schema, reduce: Callable[[DataFrame], DataFrame], order: str) -> None:
-    """Replace all batches committed so far by one merged folder with the rows that ``reduce`` keeps, in few files.
+def _write_part(df: DataFrame, root: str, version: int, by: str | None) -> None:
+    writer = df.write.mode("overwrite")
+    (writer.partitionBy(by) if by else writer).parquet(version_path(root, version))
+
+
+def _tier(root: str, level: int) -> str:
+    return f"{root}/{_TIER}{level}" if level else root
+
+
+def append_merged(df: DataFrame, root: str, batch_id: int, by: str | None = None, streamed: bool = False) -> bool:
+    """Append one micro-batch as ``append_batch`` does, and merge earlier batches whenever ten, a hundred, ... are full.
+
+    Which batches a merged folder holds follows from its number alone, so a merge that was stopped is
+    made again by the repeated batch, and a finished one is left as it is. Files are cut along the first column, or
+    along ``by`` and the first column when the log is partitioned by ``by``.
+
+    Merged folders written by this process are removed after the next merge, to spare readers that have
+    begun on them. With ``streamed``, the batches' own folders stay for streams that read the log as it grows.
+    """
+    spark, root = df.sparkSession, root.rstrip("/")
+    if path_exists(spark, f"{version_path(root, batch_id)}/{_MARKER}"):
+        return False
+    last = latest_version(spark, root, before=batch_id)
+    level, size = 1, FAN
+    while last is not None and last // size < batch_id // size:
+        _merge_tier(df, root, level, last // size, by, remove=level > 1 or not streamed)
+        level, size = level + 1, size * FAN
+    _write_part(df, root, batch_id, by)
+    if not streamed:
+        _written.setdefault(root, []).append(batch_id)
+    return True
+
+
+def _merge_tier(df: DataFrame, root: str, level: int, number: int, by: str | None, remove: bool) -> None:
+    """Write folder ``number`` of a tier from those of the tier below."""
+    spark, below, own = df.sparkSession, _tier(root, level - 1), _tier(root, level)
+    if path_exists(spark, f"{version_path(own, number)}/{_MARKER}"):
+        return
+    parts = committed_versions(spark, below, lambda version: version // FAN == number)
+    paths = [version_path(below, part) for part in parts]
+    rows = spark.read.schema(df.schema).option("basePath", below).parquet(*paths).select(df.columns)
+    order = [by, df.columns[0]] if by else [df.columns[0]]
+    _write_part(rows.repartitionByRange(*order).sortWithinPartitions(*order), own, number, by)
+    _written.setdefault(own, []).append(number)
+    if remove:
+        for path in _replaced.pop(below, []):
+            fs, old = _fs_path(spark, path)
+            fs.delete(old, True)
+        mine = _written.get(below, [])
+        _replaced[below] = [version_path(below, part) for part in parts if part in mine]
+        _written[below] = [part for part in mine if part not in parts]
+
+
+def appended_folders(spark: SparkSession, root: str) -> list[str]:
+    """The folders that together hold every committed batch of a log once, each merged as far as it is."""
+    merged = latest_version(spark, f"{root}/{_MERGED}")
+    if merged is not None:
+        later = committed_versions(spark, root, lambda version: version > merged)
+        return [version_path(f"{root}/{_MERGED}", merged), *(version_path(root, version) for version in later)]
+    levels = 1
+    while path_exists(spark, _tier(root, levels)):
+        levels += 1
+    taken: set[tuple[int, int]] = set()
+    for level in reversed(range(levels)):
+
+        def is_open(number: int) -> bool:
+            return not any((up, number // FAN ** (up - level)) in taken for up in range(level + 1, levels))
+
+        taken |= {(level, number) for number in committed_versions(spark, _tier(root, level), is_open)}
+    return [version_path(_tier(root, level), number) for level, number in sorted(taken, key=lambda part: (-part[0], part[1]))]
+
+
+def merge_appended(spark: SparkSession, root: str, schema, needed: Callable[[DataFrame], DataFrame], order: str) -> None:
+    """Replace all batches committed so far by one merged folder with the rows that ``needed`` keeps, in few files.
 
     Later batches are read after it, so a writer can go on appending and readers see
     every row once. Until the merged folder has its marker, the old batches count; a stopped merge leaves them
     whole. The old folders stay on disk for readers that have begun on them. ``order`` is the column by which files are cut.
+    It is for logs written with ``append_batch``; those of ``append_merged`` are merged by their writer.
     """
+    if path_exists(spark, _tier(root, 1)):
+        raise ValueError(f"{root} is merged by its writer")
     last = latest_version(spark, root)
     if last is not None:
-        rows = reduce(read_appended(spark, root, schema))
+        rows = needed(read_appended(spark, root, schema))
         write_version(rows.repartitionByRange(order).sortWithinPartitions(order), f"{root}/{_MERGED}", last)
 
 
 def read_appended(spark: SparkSession, root: str, schema) -> DataFrame:
     """All committed batches of an appended table, those merged so far in their merged form."""
-    merged = latest_version(spark, f"{root}/{_MERGED}")
-    paths = [] if merged is None else [version_path(f"{root}/{_MERGED}", merged)]
-    paths += [version_path(root, v) for v in committed_versions(spark, root) if merged is None or v > merged]
-    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+    none = spark.createDataFrame([], schema)
+    # Each tier is a table of its own to Spark, which names its folders as partitions.
+    tiers = [
+        spark.read.schema(schema).option("basePath", base).parquet(*paths).select(none.columns)
+        for base, paths in groupby(appended_folders(spark, root), key=lambda path: path.rpartition("/")[0])
+    ]
+    return reduce(DataFrame.union, tiers) if tiers else none

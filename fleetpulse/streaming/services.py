@@ -111,8 +111,8 @@ def ingest_batches(out_root: str) -> Callable[[DataFrame, int], None]:
         rejects = classified.filter(F.col("status").isin(*ingest.LINE_REJECT_REASONS)).select(
             "line_id", F.col("line").alias("raw"), F.col("status").alias("reason")
         )
-        versioned.append_batch(rejects, f"{out_root}/rejects", batch_id)
-        versioned.append_batch(pings, f"{out_root}/pings", batch_id)
+        versioned.append_merged(rejects, f"{out_root}/rejects", batch_id)
+        versioned.append_merged(pings, f"{out_root}/pings", batch_id)
         classified.unpersist()
 
     return handle
@@ -165,11 +165,11 @@ def publish_batches(out_root: str, msg_key: Column | None = None) -> Callable[[D
         rejects = lines.filter(F.col("status").isin(*ingest.LINE_REJECT_REASONS)).select(
             "line_id", F.col("line").alias("raw"), F.col("status").alias("reason")
         )
-        versioned.append_batch(rejects, f"{out_root}/rejects", batch_id)
+        versioned.append_merged(rejects, f"{out_root}/rejects", batch_id)
         messages = lines.filter(F.col("status") == ingest.ACCEPTED).select(
             "line_id", key.alias("msg_key"), px.encode_ping().alias("value"), F.col("line_id").alias("seq"), F.current_timestamp().alias("ingest_time")
         )
-        versioned.append_batch(messages.sortWithinPartitions("line_id"), f"{out_root}/messages", batch_id)
+        versioned.append_merged(messages.sortWithinPartitions("line_id"), f"{out_root}/messages", batch_id, streamed=True)
         lines.unpersist()
 
     return handle
@@ -219,7 +219,7 @@ def dedupe_batches(out_root: str) -> Callable[[DataFrame, int], None]:
     """Append each batch's first deliveries, all four columns unchanged, to ``out_root/messages``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        versioned.append_batch(batch, f"{out_root}/messages", batch_id)
+        versioned.append_merged(batch, f"{out_root}/messages", batch_id)
 
     return handle
 
@@ -230,8 +230,8 @@ def decode_batches(out_root: str) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = _persisted(batch)
         pings, rejects = msg.decode_payloads(batch)
-        versioned.append_batch(rejects, f"{out_root}/rejects", batch_id)
-        versioned.append_batch(pings, f"{out_root}/pings", batch_id)
+        versioned.append_merged(rejects, f"{out_root}/rejects", batch_id)
+        versioned.append_merged(pings, f"{out_root}/pings", batch_id)
         batch.unpersist()
 
     return handle
@@ -245,18 +245,10 @@ def _keyed(batch: DataFrame, out_root: str, batch_id: int, partitions: int) -> t
     rows = _persisted(msg.keyed_or_rejected(batch))
     keyed = rows.filter(F.col("reason").isNull()).select("seq", "bus_key", "value")
     rejects = rows.filter(F.col("reason").isNotNull()).select("seq", F.col("value").alias("raw"), "reason")
-    versioned.append_batch(rejects, f"{out_root}/rejects", batch_id)
-    log_root = f"{out_root}/keyed-log"
-    target = versioned.version_path(log_root, batch_id)
-    if not versioned.path_exists(batch.sparkSession, f"{target}/_SUCCESS"):
-        (
-            keyed.withColumn("partition", F.pmod(F.hash("bus_key"), F.lit(partitions)))
-            .repartitionByRange("partition", "seq")
-            .sortWithinPartitions("partition", "seq")
-            .write.mode("overwrite")
-            .partitionBy("partition")
-            .parquet(target)
-        )
+    versioned.append_merged(rejects, f"{out_root}/rejects", batch_id)
+    placed = keyed.withColumn("partition", F.pmod(F.hash("bus_key"), F.lit(partitions)))
+    log = placed.repartitionByRange("partition", "seq").sortWithinPartitions("partition", "seq")
+    versioned.append_merged(log, f"{out_root}/keyed-log", batch_id, by="partition", streamed=True)
     return keyed, rows
 
 
@@ -271,12 +263,7 @@ def rekey_batches(out_root: str, partitions: int = 16) -> Callable[[DataFrame, i
 
 def read_keyed_log(spark: SparkSession, out_root: str) -> DataFrame:
     """The keyed log written by the service at ``out_root``: every committed batch."""
-    root = f"{out_root}/keyed-log"
-    batches = versioned.committed_versions(spark, root)
-    if not batches:
-        return spark.createDataFrame([], KEYED_LOG_DDL)
-    paths = [versioned.version_path(root, b) for b in batches]
-    return spark.read.option("basePath", root).parquet(*paths).select("seq", "bus_key", "value")
+    return versioned.read_appended(spark, f"{out_root}/keyed-log", KEYED_LOG_DDL)
 
 
 def _previous(spark: SparkSession, root: str, batch_id: int, ddl: str, initial: DataFrame | None) -> DataFrame:
@@ -299,7 +286,7 @@ def latest_batches(out_root: str, partitions: int = 16) -> Callable[[DataFrame,
         spark = batch.sparkSession
         keyed, parsed = _keyed(batch, out_root, batch_id, partitions)
         changed = latest_by(keyed, "bus_key", ["seq"], ["value"]).select("bus_key", "seq", "value")
-        versioned.append_batch(changed, f"{out_root}/updates", batch_id)
+        versioned.append_merged(changed, f"{out_root}/updates", batch_id)
         prev = _previous(spark, f"{out_root}/table", batch_id, LATEST_DDL, None)
         merged = latest_by(prev.unionByName(changed), "bus_key", ["seq"], ["value"])
         versioned.write_version(merged.select("bus_key", "seq", "value"), f"{out_root}/table", batch_id, keep=KEPT_VERSIONS)
@@ -329,7 +316,7 @@ def event_time_latest_batches(out_root: str, partitions: int = 16) -> Callable[[
         changes = merged.join(prev.select("bus_key", F.col("seq").alias("_prev_seq")), "bus_key", "left").filter(
             F.col("_prev_seq").isNull() | (F.col("_prev_seq") != F.col("seq"))
         ).drop("_prev_seq")
-        versioned.append_batch(changes, f"{out_root}/updates", batch_id)
+        versioned.append_merged(changes, f"{out_root}/updates", batch_id)
         versioned.write_version(merged, f"{out_root}/table", batch_id, keep=KEPT_VERSIONS)
         parsed.unpersist()
 
@@ -362,7 +349,7 @@ def silence_service(
         versioned.write_version(alerts, f"{out_root}/alerts", batch_id, keep=KEPT_VERSIONS)
         before = _previous(spark, f"{out_root}/alerts", batch_id, silences.SILENCE_DDL, None)
         after = versioned.read_version(spark, f"{out_root}/alerts", batch_id, silences.SILENCE_DDL)
-        versioned.append_batch(silences.silence_changes(before, after), f"{out_root}/changes", batch_id)
+        versioned.append_merged(silences.silence_changes(before, after), f"{out_root}/changes", batch_id)
         batch.unpersist()
 
     stream = dedupe.first_deliveries(messages, F.max("ingest_time").alias("last_ingest"))
@@ -434,7 +421,7 @@ def message_serving_batches(
         rejects = classified.filter(F.col("kind") == "reject").select(
             F.col("topic_offset").alias("seq"), F.col("value").alias("raw"), "reason"
         )
-        versioned.append_batch(rejects, f"{out_root}/serving-rejects", batch_id)
+        versioned.append_merged(rejects, f"{out_root}/serving-rejects", batch_id)
         changes = classified.filter(F.col("kind") == "update").select(
             *SERVING_COLUMNS, F.col("topic_offset").alias("_order"), F.lit(False).alias("_deleted")
         )
@@ -463,7 +450,7 @@ def changelog_serving_batches(
         rejects = classified.filter(F.col("kind") == "reject").select(
             "topic_offset", F.col("value").alias("raw"), "reason"
         )
-        versioned.append_batch(rejects, f"{out_root}/rejects", batch_id)
+        versioned.append_merged(rejects, f"{out_root}/rejects", batch_id)
         last = cl.applicable_records(classified)
         changes = last.select(
             *SERVING_COLUMNS, F.col("topic_offset").alias("_order"), F.col("is_delete").alias("_deleted")
