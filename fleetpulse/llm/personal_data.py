@@ -1,9 +1,10 @@
 """Find personal data in texts: fixed patterns first, then identifiers that stand in the same places.
 
 E-mail addresses, IP addresses, card and phone numbers have a known form. They
-are the seeds of a search for identifiers of unknown form: the words before the
-seeds are patterns, and a pattern is trusted when most of the different tokens
-that follow it are already known. Tokens after trusted patterns become known in turn,
+are the seeds of a search for identifiers of unknown form: the words around the
+seeds are patterns (the two words before, the word before, the words on both sides),
+and a pattern is trusted when most of the different tokens
+that stand in it are already known. Tokens in trusted patterns become known in turn,
 which can raise further patterns. Patterns and tokens form a graph that Spark
 scores anew in every round.
 """
@@ -30,11 +31,12 @@ _PATTERNS = {
     "card": r"[0-9](?:[ -]?[0-9]){13,}+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-_TOKEN = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
+# A token with a digit, without the punctuation that follows it.
+_TOKEN = r"(?<!\S)[^\s0-9]*+[0-9](?:\S*[^\s.,;:!?)\]}\"'])?"
 _BYTE = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9]?)"
 # Matches whose places are counted together.
 _BLOCK = 128
-_SPANS = "array<struct<start:int,end:int,value:string,before:string>>"
+_SPANS = "array<struct<start:int,end:int,value:string,before:string,after:string>>"
 
 
 def _digits(value: Column) -> Column:
@@ -68,21 +70,27 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _matches(text: Column, pattern: str) -> Column:
-    """All matches of a pattern with their place in the text, counted in characters, and the two words before each.
+    """All matches of a pattern with their place in the text, counted in characters, and the two words before and the word after each.
+
+    The words have small letters, and 0 for every digit.
 
     Places are counted within blocks of matches first, then the blocks are moved
     to their own place; so the work stays in proportion to the matches.
     """
 
+    def plain(words: Column) -> Column:
+        return F.translate(F.lower(words), "\n\r\t123456789", "   000000000")
+
     def step(state: Column, pair: Column) -> Column:
         start = state["at"] + F.char_length(pair["between"])
         end = start + F.char_length(pair["found"])
-        before = F.substring_index(F.rtrim(F.translate(pair["between"], "\n\r\t", "   ")), " ", -2)
-        span = F.struct(start.alias("start"), end.alias("end"), pair["found"].alias("value"), before.alias("before"))
+        before = F.substring_index(F.rtrim(plain(pair["between"])), " ", -2)
+        after = F.substring_index(F.ltrim(plain(pair["next"])), " ", 1)
+        span = F.struct(start.alias("start"), end.alias("end"), pair["found"].alias("value"), before.alias("before"), after.alias("after"))
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
     def moved(block: Column, by: Column) -> Column:
-        return F.transform(block["spans"], lambda span: F.struct((span["start"] + by).alias("start"), (span["end"] + by).alias("end"), span["value"], span["before"]))
+        return F.transform(block["spans"], lambda span: F.struct((span["start"] + by).alias("start"), (span["end"] + by).alias("end"), span["value"], span["before"], span["after"]))
 
     def placed(blocks: Column) -> Column:
         start = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("all"))
@@ -94,10 +102,13 @@ def _matches(text: Column, pattern: str) -> Column:
         begins = F.sequence(F.lit(1), F.size(pairs), F.lit(_BLOCK))
         return F.when(F.size(pairs) > 0, _with(F.transform(begins, lambda begin: F.aggregate(F.slice(pairs, begin, F.lit(_BLOCK)), empty, step)), placed)).otherwise(F.array().cast(_SPANS))
 
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    # What follows the last match has no partner and is left out.
-    between = F.split(text, pattern, -1)
-    return _with(F.struct(found.alias("found"), between.alias("between")), lambda own: _with(F.arrays_zip(F.slice(own["between"], F.lit(1), F.size(own["found"])).alias("between"), own["found"].alias("found")), spans))
+    def pairs(own: Column) -> Column:
+        # What follows the last match begins no pair, but holds the word after it.
+        n, found, between = F.size(own["found"]), own["found"], own["between"]
+        return F.arrays_zip(F.slice(between, F.lit(1), n).alias("between"), found.alias("found"), F.slice(between, F.lit(2), n).alias("next"))
+
+    own = F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"), F.split(text, pattern, -1).alias("between"))
+    return _with(own, lambda own: _with(pairs(own), spans))
 
 
 def _known_spans(text: Column) -> Column:
@@ -113,23 +124,34 @@ def _known_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*(F.when(guards.get(kind, has_digit), spans(rank, kind)).otherwise(none) for rank, kind in enumerate(KINDS))))
 
 
+def _patterns() -> Column:
+    """The patterns that a token stands in, from most to least particular; a token at the start of a text has none."""
+    word = F.substring_index("before", " ", -1)
+    around = F.when(F.col("after") != "", F.concat(word, F.lit(" _ "), "after"))
+    return F.array_compact(F.array_distinct(F.array(F.concat("before", F.lit(" _")), around, F.concat(word, F.lit(" _")))))
+
+
 def _discovered(tokens: DataFrame, rounds: int) -> DataFrame:
-    """Tokens of no known form that follow trusted patterns.
+    """Tokens of no known form that stand in trusted patterns, wherever they occur.
 
-    `tokens` has `row`, `start`, `end`, `value`, `before` and `seed`. A pattern's
-    trust is the share of its different tokens that are known.
+    `tokens` has `row`, `start`, `end`, `value`, `before`, `after` and `seed`. A pattern's
+    trust is the share of its different tokens that are known. Tokens that are
+    part of a seed anywhere, such as a country code, are never found by themselves.
     """
-    graph = tokens.where("before != ''").groupBy("before", "value").agg(F.max("seed").alias("known")).checkpoint()
+    graph = tokens.where("before != ''").select(F.explode(_patterns()).alias("pattern"), "value", "seed")
+    graph = graph.groupBy("pattern", "value").agg(F.max("seed").alias("seed")).withColumn("known", F.col("seed")).checkpoint()
     for _ in range(rounds):
         trusted = (
-            graph.groupBy("before")
+            graph.groupBy("pattern")
             .agg(F.count("*").alias("n"), F.count_if("known").alias("n_known"))
             .where((F.col("n_known") >= LEAST_KNOWN) & (F.col("n_known") >= LEAST_SHARE * F.col("n")))
-            .select("before")
+            .select("pattern")
         )
-        reached = graph.join(trusted, "before", "left_semi").select("value").distinct().withColumn("reached", F.lit(True))
-        graph = graph.join(reached, "value", "left").select("before", "value", (F.col("known") | F.coalesce("reached", F.lit(False))).alias("known")).checkpoint()
-    return tokens.where("not seed").join(graph.where("known"), ["before", "value"], "left_semi")
+        reached = graph.join(trusted, "pattern", "left_semi").select("value").distinct().withColumn("reached", F.lit(True))
+        known = F.col("known") | F.coalesce("reached", F.lit(False))
+        graph = graph.join(reached, "value", "left").select("pattern", "value", "seed", known.alias("known")).checkpoint()
+    new = graph.groupBy("value").agg(F.max("seed").alias("seed"), F.max("known").alias("known")).where("known and not seed")
+    return tokens.where("not seed").join(new.select("value"), "value", "left_semi")
 
 
 def find_personal_data(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
@@ -137,7 +159,7 @@ def find_personal_data(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
 
     `docs` needs `doc_id` and `text`; other columns are left aside. There is one
     row per input row, with `spans` in order of place. Kinds are `email`, `ip`, `card`,
-    `phone`, which may overlap, and `identifier` for tokens found by what stands before them;
+    `phone`, which may overlap, and `identifier` for tokens with a digit found by what stands around them;
     the latter never overlap the others. A null text counts as empty.
     """
     shared_folder(docs.sparkSession)

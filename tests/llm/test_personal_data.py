@@ -51,6 +51,23 @@ def test_patterns_lead_to_identifiers_of_unknown_form(spark):
     assert find_personal_data(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
 
+def test_unseen_identifiers_in_varied_places(spark):
+    # Made-up chats: nine in ten name a known kind of address, the others a member number of unknown form.
+    places = ["Please write to {} soon", "you can WRITE TO {}, or wait", "reach me at {} today", "Reach us at {}.", "my account {} is locked", "the account {} was closed"]
+    prices = ["it cost 12{}0 euros", "since 19{} we wait", "room 4{} is free"]
+    rows, hidden = [], set()
+    for k in range(600):
+        value = f"mem/{k}-x" if k % 10 == 0 else f"user{k}@mail.example.com" if k % 2 else f"10.0.{k % 256}.{k // 256}"
+        text = places[k // 10 % len(places)].format(value)
+        rows += [(k, text), (1000 + k, prices[k % 3].format(k))]
+        if k % 10 == 0:
+            hidden.add((k, text.index(value), value))
+    got = find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = {(r.doc_id, s.start, s.value) for r in got for s in r.spans if s.kind == "identifier"}
+    assert found <= hidden
+    assert len(found) >= 0.9 * len(hidden)
+
+
 def test_long_lists_of_numbers(spark):
     text = "12 34.5 " * 130_000 + "me@x.org 1.2.3.4"
     [row] = find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
