@@ -4,7 +4,8 @@ The items' words form a generalised suffix automaton: a graph of every run of
 words that occurs in any item. Documents stream through it word by word, and
 the automaton always knows the longest run ending at the current word that an
 item also has. A run of ten words or more is an overlap. Items are handled in
-blocks of bounded size, one automaton at a time, so the item table may grow.
+blocks of bounded size, one automaton at a time, so the item table may grow;
+the documents are written to the shared folder between two blocks.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetpulse.llm.words import ALPHANUMERIC_LOWER, find_words, slices, text_bytes, word_hashes
+from fleetpulse.session import shared_folder
 
 WINDOW = 10
 BLOCK_CHARS = 2_000_000
@@ -217,8 +219,14 @@ def find_overlaps(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Da
     docs = docs.drop(*_FOUND.names)
     schema = T.StructType(docs.schema.fields + _FOUND.fields)
     found = docs.select("*", *(F.lit(None).cast(f.dataType).alias(f.name) for f in _FOUND))
+    earlier = None
     for block in _blocks(items):
-        found = found.mapInArrow(_scan(docs.sparkSession.sparkContext.broadcast(block), window), schema)
+        if earlier:
+            shared_folder(docs.sparkSession)
+            found = found.checkpoint()
+            earlier.unpersist()
+        earlier = docs.sparkSession.sparkContext.broadcast(block)
+        found = found.mapInArrow(_scan(earlier, window), schema)
     return found
 
 
