@@ -27,6 +27,8 @@ CAPTURES = (
 )
 _END = "\r\n"
 _KEY = ("url_key", "captured_at", "page_id")
+# Index entries of one key range, which a task holds while it merges them.
+RANGE_ENTRIES = 200_000
 
 
 def _base32_sha1(text: Column) -> Column:
@@ -193,8 +195,12 @@ def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from table.take(pa.array([place[-1] for place in LoserTree(runs)], pa.int64())).combine_chunks().to_batches()
 
 
-def capture_index(captures: DataFrame) -> DataFrame:
-    """All captures in order of URL key, time and page, merged from the archives' sorted runs."""
+def capture_index(captures: DataFrame, range_entries: int = RANGE_ENTRIES) -> DataFrame:
+    """All captures in order of URL key, time and page, merged from the archives' sorted runs.
+
+    The more captures there are, the more key ranges, so that each holds about `range_entries` at most.
+    """
     shared_folder(captures.sparkSession)
     entries = captures.drop("payload").checkpoint()
-    return entries.repartitionByRange(*_KEY).sortWithinPartitions("run", *_KEY).mapInArrow(_merged, entries.schema)
+    ranges = max(captures.sparkSession.sparkContext.defaultParallelism, -(-entries.count() // range_entries))
+    return entries.repartitionByRange(ranges, *_KEY).sortWithinPartitions("run", *_KEY).mapInArrow(_merged, entries.schema)

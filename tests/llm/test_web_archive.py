@@ -29,7 +29,7 @@ def test_round_trip(spark, odd, tmp_path):
         digest = base64.b32encode(hashlib.sha1(data).digest()).decode()
         expected[page_id] = (url or "", len(data), digest, "revisit" if again else "response", first[html or ""] if again else None, None if again else html or "")
     assert {r.page_id: (r.url, r.payload_bytes, r.payload_digest, r.record_type, r.refers_to, r.payload) for r in captures.collect()} == expected
-    index = [(r.url_key, r.captured_at, r.page_id) for r in capture_index(captures).collect()]
+    index = [(r.url_key, r.captured_at, r.page_id) for r in capture_index(captures, range_entries=2).collect()]
     assert index == sorted(index)
     assert len(index) == len(rows)
     assert ("org,x1,www)/a?b" in {key for key, _, _ in index})
