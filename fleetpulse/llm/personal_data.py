@@ -22,6 +22,8 @@ KINDS = ("email", "ip", "card", "phone")
 ROUNDS = 3
 LEAST_KNOWN = 5
 LEAST_SHARE = 0.7
+# Tasks over which the rows of a very common pattern or token are dealt.
+PARTS = 16
 
 # A match begins at the first character that can begin one, or right after the last match.
 # Possessive quantifiers keep the search linear on very long runs of digits or letters.
@@ -131,6 +133,13 @@ def _patterns() -> Column:
     return F.array_compact(F.array_distinct(F.array(F.concat("before", F.lit(" _")), around, F.concat(word, F.lit(" _")))))
 
 
+def _joined(rows: DataFrame, few: DataFrame, key: str, by: str, how: str) -> DataFrame:
+    """Join by a key that may hold a large share of all rows: `by` deals them over several tasks, each with a copy of the few."""
+    dealt = rows.withColumn("part", F.pmod(F.xxhash64(by), F.lit(PARTS)).cast("int"))
+    copies = few.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    return dealt.join(copies, [key, "part"], how).drop("part")
+
+
 def _discovered(tokens: DataFrame, rounds: int) -> DataFrame:
     """Tokens of no known form that stand in trusted patterns, wherever they occur.
 
@@ -147,11 +156,11 @@ def _discovered(tokens: DataFrame, rounds: int) -> DataFrame:
             .where((F.col("n_known") >= LEAST_KNOWN) & (F.col("n_known") >= LEAST_SHARE * F.col("n")))
             .select("pattern")
         )
-        reached = graph.join(trusted, "pattern", "left_semi").select("value").distinct().withColumn("reached", F.lit(True))
+        reached = _joined(graph, trusted, "pattern", "value", "left_semi").select("value").distinct().withColumn("reached", F.lit(True))
         known = F.col("known") | F.coalesce("reached", F.lit(False))
-        graph = graph.join(reached, "value", "left").select("pattern", "value", "seed", known.alias("known")).checkpoint()
+        graph = _joined(graph, reached, "value", "pattern", "left").select("pattern", "value", "seed", known.alias("known")).checkpoint()
     new = graph.groupBy("value").agg(F.max("seed").alias("seed"), F.max("known").alias("known")).where("known and not seed")
-    return tokens.where("not seed").join(new.select("value"), "value", "left_semi")
+    return _joined(tokens.where("not seed"), new.select("value"), "value", "row", "left_semi")
 
 
 def find_personal_data(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
