@@ -28,6 +28,8 @@ from fleetpulse.sinks import versioned
 from fleetpulse.streaming import services, sources
 
 STAGES = ("publish", "rekey", "serve", "feed")
+# How often an idle stage looks for new files. Each look lists the folder that the stage reads.
+EVERY_SECOND = {"processingTime": "1 second"}
 
 
 class FleetService:
@@ -63,7 +65,7 @@ class FleetService:
     def start(self, *stages: str, trigger: dict | None = None) -> None:
         """Start or resume the given stages (default: all), each from its own checkpoint."""
         for stage in stages or STAGES:
-            self.queries[stage] = self._started(stage, trigger or {"processingTime": "0 seconds"})
+            self.queries[stage] = self._started(stage, trigger or EVERY_SECOND)
 
     def stop(self, *stages: str) -> None:
         """Stop the given stages (default: all that run)."""

@@ -8,7 +8,8 @@ import tempfile
 import time
 
 from fleetpulse.operators.serving import position_feed
-from fleetpulse.schemas import SERVING_COLUMNS
+from fleetpulse.schemas import PING_LINE_SCHEMA, SERVING_COLUMNS
+from fleetpulse.sinks import versioned
 from fleetpulse.streaming import services
 from fleetpulse.streaming.fleet import FleetService
 
@@ -92,3 +93,18 @@ def test_a_dead_stage_is_reported(spark):
     else:
         raise AssertionError("the stage failed, but nobody was told")
     assert not fleet.queries
+
+
+def test_files_that_wait_together_are_published_together(spark):
+    """A folder of messages for each ping file would make every look for new messages slower."""
+    work = tempfile.mkdtemp(prefix="fleetpulse-fleet-")
+    spark.createDataFrame([(10 * n + k, f"f{n}", k, line(str(n % 3), 40 + n)) for n in range(12) for k in range(2)], PING_LINE_SCHEMA).repartition(
+        12, "source_file"
+    ).write.parquet(f"{work}/in")
+    initial = spark.createDataFrame([], ", ".join(f"{c} string" for c in SERVING_COLUMNS))
+    fleet = FleetService(spark, f"{work}/in", initial, f"{work}/out", seconds=1)
+    fleet.start()
+    fleet.drain()
+    fleet.stop()
+    assert positions(fleet) == {"0": 49.0, "1": 50.0, "2": 51.0}
+    assert len(versioned.committed_versions(spark, f"{work}/out/published/messages")) == 1
