@@ -63,7 +63,7 @@ def main(argv: list[str] | None = None) -> int:
     serve.add_argument("--out", required=True, help="folder for the service's tables and logs")
     serve.add_argument("--checkpoint", help="the service's checkpoint folder (default: <out>/checkpoint)")
     serve.add_argument("--tables", help="folder holding bus_state.parquet, the starting serving table")
-    serve.add_argument("--files-per-batch", type=int, default=1)
+    serve.add_argument("--files-per-batch", type=int, help="default: 1; for ping files as many as fit into 256 MB")
     serve.add_argument("--once", action="store_true", help="process what has landed, then stop")
     serve.add_argument("--master", default=None)
     args = parser.parse_args(argv)
@@ -119,7 +119,7 @@ def _serve(args, parser) -> int:
             "snapshot": lambda table: serving.position_snapshot(serving.position_feed(table)),
         }
         handler = services.message_serving_batches(args.out, tables.bus_state(spark, args.tables), outputs)
-        stream = sources.message_stream(spark, args.landing, args.files_per_batch)
+        stream = sources.message_stream(spark, args.landing, args.files_per_batch or 1)
         query = services.message_service(stream, handler, args.checkpoint, trigger)
         if not args.once:
             snapshot = {"snapshot": outputs["snapshot"]}
@@ -127,7 +127,7 @@ def _serve(args, parser) -> int:
     else:
         handler = services.changelog_serving_batches(args.out, tables.bus_state(spark, args.tables))
         own_log = args.landing.rstrip("/").endswith("/keyed-log")
-        stream = (sources.keyed_log_stream if own_log else sources.changelog_stream)(spark, args.landing, args.files_per_batch)
+        stream = (sources.keyed_log_stream if own_log else sources.changelog_stream)(spark, args.landing, args.files_per_batch or 1)
         query = services.start(stream, handler, args.checkpoint, trigger)
     services.run_to_end(query, *helpers)
     return 0

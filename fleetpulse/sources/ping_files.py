@@ -37,25 +37,27 @@ def number_lines(raw: DataFrame, first_line_id: int = 0) -> DataFrame:
     """Number the lines of a text-source DataFrame (column ``value``) per file and overall.
 
     The file name and split start come from the source's ``_metadata``, or from
-    ``_file_name`` and ``_file_block_start`` columns when a stream carried them.
+    ``_file_name`` and ``_file_block_start`` columns when a stream carried them. A stream's
+    files count in the order of their arrival (``_file_time``), others in that of their names.
     """
     if "_file_name" in raw.columns:
-        name, split = F.col("_file_name"), F.col("_file_block_start")
+        name, split, arrival = F.col("_file_name"), F.col("_file_block_start"), F.col("_file_time")
     else:
-        name, split = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+        name, split, arrival = F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), F.lit(0)
     rows = raw.select(
         F.col("value").alias("line"),
         name.alias("source_file"),
         split.alias("_split"),
+        arrival.alias("_arrival"),
         F.monotonically_increasing_id().alias("_row"),
     )
     splits = rows.groupBy("source_file", "_split").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first_row")
+        F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first_row"), F.min("_arrival").alias("_arrival")
     )
     in_file = Window.partitionBy("source_file").orderBy("_split")
     splits = splits.withColumn("_split_offset", F.sum("_n").over(in_file) - F.col("_n"))
-    files = splits.groupBy("source_file").agg(F.sum("_n").alias("_file_lines"))
-    file_order = Window.orderBy("source_file")
+    files = splits.groupBy("source_file").agg(F.sum("_n").alias("_file_lines"), F.min("_arrival").alias("_arrival"))
+    file_order = Window.orderBy("_arrival", "source_file")
     files = files.withColumn(
         "_file_offset", F.sum("_file_lines").over(file_order) - F.col("_file_lines") + F.lit(first_line_id)
     )

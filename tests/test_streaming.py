@@ -209,6 +209,31 @@ def test_raw_csv_files_stream(spark, work):
     assert [p.latitude for p in ids] == [40.7, 40.2]
 
 
+@pytest.fixture
+def late_files(work):
+    """Made-up ping files of one bus whose names run against the order in which they arrive."""
+    os.makedirs(f"{work}/in")
+    for i, name in enumerate("dcba"):
+        with open(f"{work}/in/{name}.csv", "w", encoding="utf-8") as f:
+            f.write(f"header\n4{i},-73.9,2026/3/2 0:01,b1,1,0,P,R,x,5,S1\nbroken\n")
+        os.utime(f"{work}/in/{name}.csv", (time.time() - 50 + i, time.time() - 50 + i))
+    return f"{work}/in"
+
+
+def _batches_and_rows(spark, root, name, ddl):
+    rows = services.read_appended(spark, root, name, ddl).orderBy("line_id").collect()
+    return len(versioned.committed_versions(spark, f"{root}/{name}")), rows
+
+
+@pytest.mark.parametrize("limit, batches", [(None, 1), (1, 4)])
+def test_ping_files_are_ingested_in_batches_of_a_size(spark, work, late_files, monkeypatch, limit, batches):
+    monkeypatch.setattr(sources, "BATCH_BYTES", limit or sources.BATCH_BYTES)
+    _run(spark, sources.ping_file_stream(spark, late_files), services.csv_ingest_batches(f"{work}/out"), f"{work}/cp")
+    count, pings = _batches_and_rows(spark, f"{work}/out", "pings", services.TYPED_PING_DDL)
+    assert count == batches and [p.latitude for p in pings] == [40, 41, 42, 43]
+    assert _batches_and_rows(spark, f"{work}/out", "rejects", services.LINE_REJECT_DDL)[0] == batches
+
+
 def test_refresh_ticker_emits_unchanged_snapshots(spark, work):
     from fleetpulse.operators import serving
 
