@@ -234,6 +234,19 @@ def test_ping_files_are_ingested_in_batches_of_a_size(spark, work, late_files, m
     assert _batches_and_rows(spark, f"{work}/out", "rejects", services.LINE_REJECT_DDL)[0] == batches
 
 
+def test_published_messages_do_not_depend_on_the_batches(spark, work, late_files):
+    """By default all waiting files are published together, with the keys and in the order of single files."""
+    seen = []
+    for files_per_batch in (None, 1):
+        out = f"{work}/out-{files_per_batch}"
+        stream = sources.ping_file_stream(spark, late_files, files_per_batch)
+        _run(spark, stream, services.csv_publish_batches(out), f"{out}-checkpoint")
+        count, messages = _batches_and_rows(spark, out, "messages", services.MESSAGE_LOG_DDL)
+        seen.append((count, [(m.msg_key, m.value) for m in messages]))
+    assert [count for count, _ in seen] == [1, 4]
+    assert seen[0][1] == seen[1][1] and len(set(seen[0][1])) == 4
+
+
 def test_refresh_ticker_emits_unchanged_snapshots(spark, work):
     from fleetpulse.operators import serving
 
