@@ -19,6 +19,12 @@ def test_ping_rejects_is_map_only_and_pruned(spark, sf0001):
     assert "ReadSchema: struct<line_id:bigint,line_no:bigint,line:string>" in plan
 
 
+def test_ping_lines_are_split_once(spark, sf0001):
+    """Neither the fields of a line nor the parts of its time cost another split of the text."""
+    plan = ingest_jobs.clean_pings(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1
+
+
 def test_viewports_and_greedy_never_pair_every_row(spark, sf0001):
     for df in [
         map_jobs.viewport_positions(spark, sf0001),
